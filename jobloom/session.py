@@ -21,7 +21,7 @@ def make_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
     """A session with adaptive execution, skew-join splitting and UTC time."""
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
