@@ -59,9 +59,13 @@ def build_companies(normalized: DataFrame) -> DataFrame:
     Strings compare exactly, ``''`` included, so one company at ``杭州`` and
     ``杭州市`` is one row, and at two cities two rows (branches).
     """
-    distinct = normalized.select(*COMPANY_KEY).distinct()
-    return distinct.select(
-        company_id_of(distinct).alias("company_id"),
+    return company_rows(normalized.select(*COMPANY_KEY).distinct())
+
+
+def company_rows(normalized: DataFrame) -> DataFrame:
+    """The company row of every posting row (not deduplicated)."""
+    return normalized.select(
+        company_id_of(normalized).alias("company_id"),
         F.col("company_name"),
         F.col("company_description").alias("company_info"),
         F.col("company_category").alias("industry_type"),
@@ -76,9 +80,12 @@ def build_jobs(normalized: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame
     work nature, URL); repeated postings collapse, look-alikes under another URL
     stay separate. ``job_type`` is ``''`` until the titles are clustered.
     """
-    keyed = normalized.select(company_id_of(normalized).alias("company_id"), *JOB_KEY[1:])
-    distinct = keyed.distinct()
-    return distinct.select(
+    return job_rows(keyed_job_rows(normalized).distinct(), origin)
+
+
+def job_rows(keyed: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """Job rows of (company_id and job key) rows, not deduplicated."""
+    return keyed.select(
         surrogate_id("job", *[F.col(c) for c in JOB_KEY]).alias("job_id"),
         F.col("company_id"),
         F.col("company_name"),
@@ -94,13 +101,23 @@ def build_jobs(normalized: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame
 
 def posting_pay_rows(normalized: DataFrame) -> DataFrame:
     """Distinct (match key, band, posting time) of postings: the salary join's input."""
+    return pay_rows(normalized).distinct()
+
+
+def keyed_job_rows(normalized: DataFrame) -> DataFrame:
+    """(company_id and job key) of every posting row, not deduplicated."""
+    return normalized.select(company_id_of(normalized).alias("company_id"), *JOB_KEY[1:])
+
+
+def pay_rows(normalized: DataFrame) -> DataFrame:
+    """(match key, band, posting time) of every posting row, not deduplicated."""
     return normalized.select(
         salary_match_key(
             F.col("job_detail"), F.col("new_job_name"), F.col("job_position"), F.col("company_name")
         ).alias("match_key"),
         F.col("salary"),
         parse_posting_time(F.col("job_date")).alias("create_dt"),
-    ).distinct()
+    )
 
 
 def job_match_keys(jobs: DataFrame) -> DataFrame:
