@@ -188,16 +188,19 @@ def decode_pages(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
 
     Each entity (such as ``&#xe0a1``, matched without a semicolon) becomes its
     character, longer entities first, then every ``&nbsp;`` becomes a space. The
-    map is size-checked and reaches every task as one scalar array, so pages are
-    never shuffled.
+    map is size-checked and gathered into one array row that is broadcast to
+    every task, so pages are never shuffled.
     """
     if not has_at_most(glyphs, GLYPH_MAP_MAX_ROWS):
         raise ValueError(f"the glyph map has more than {GLYPH_MAP_MAX_ROWS} entries")
-    entries = glyphs.select(
+    entries = glyphs.agg(
         F.sort_array(
             F.collect_list(F.struct((-F.length("entity")).alias("order"), "entity", "replacement"))
         ).alias("entries")
-    ).scalar()
-    good = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    decoded = F.aggregate(entries, F.col("html"), lambda acc, e: F.replace(acc, e["entity"], e["replacement"]))
-    return good.select("page_id", "url", F.replace(decoded, F.lit("&nbsp;"), F.lit(" ")).alias("html"))
+    ).withColumn("_map", F.lit(1))
+    good = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).withColumn("_map", F.lit(1))
+    with_map = good.join(F.broadcast(entries), "_map", "inner")
+    decoded = F.aggregate(
+        F.col("entries"), F.col("html"), lambda acc, e: F.replace(acc, e["entity"], e["replacement"])
+    )
+    return with_map.select("page_id", "url", F.replace(decoded, F.lit("&nbsp;"), F.lit(" ")).alias("html"))
