@@ -33,3 +33,15 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.crawl_fetch_report(inputs.job_pages(spark, data_dir))
+
+
+def extract_postings_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole crawl job: detail pages and the glyph map to the cleaned posting table, written as CSV."""
+    from jobloom.operators.pages import clean_postings, extract_postings
+    from jobloom.session import job_dir
+    from jobloom.sources.postings import write_postings_csv
+
+    pages = inputs.job_pages(spark, data_dir)
+    postings = clean_postings(extract_postings(pages, inputs.glyph_map(spark, data_dir))).persist()
+    write_postings_csv(postings, job_dir(spark, "extracted_postings"))
+    return postings

@@ -97,8 +97,12 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def materialize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the eleven reports from the warehouse and replace each stored report table."""
-    tables = inputs.base_tables(spark, data_dir)
+    """Recompute the eleven reports from the warehouse and replace each stored report table.
+
+    The base tables are stored first, so every report starts from the written
+    warehouse instead of normalizing the postings again.
+    """
+    tables = refresh_warehouse(spark, data_dir, cluster=False)
     out = []
     for name, frame in report_frames(tables).items():
         table = REPORT_TABLES[name]
