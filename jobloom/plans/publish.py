@@ -119,6 +119,12 @@ def export_frames(tables: Warehouse) -> dict[str, DataFrame]:
     return frames
 
 
+def report_schema(spark: SparkSession, data_dir: str, table: str):
+    """Schema of an exported report table, by its stored name."""
+    names = {v: k for k, v in REPORT_TABLES.items()}
+    return report_frames(inputs.base_tables(spark, data_dir))[names[table]].schema
+
+
 def export_warehouse_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base tables and the reports as TSV folders, replacing earlier exports."""
     root = f"{shared_dir(spark)}/exports"
