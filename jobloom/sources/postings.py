@@ -32,13 +32,18 @@ def read_raw_postings_csv(spark: SparkSession, path: str, header: bool = True) -
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return load_raw_postings(raw)
 
 
 def write_postings_csv(postings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write postings as UTF-8 CSV with a header; list columns are comma-joined."""
+    """Write postings as UTF-8 CSV with a header; list columns are comma-joined.
+
+    Leading and trailing spaces are kept, so values read back byte for byte.
+    """
     out = postings.select(
         *[
             F.array_join(F.col(c), ",").alias(c)
@@ -53,6 +58,8 @@ def write_postings_csv(postings: DataFrame, path: str, mode: str = "overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
