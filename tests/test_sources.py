@@ -53,3 +53,16 @@ def test_tsv_round_trip(spark):
     assert text == sorted(["杭州 \t1", "\\N\t\\N", 'q"uote\t3'])
     back = {tuple(r) for r in read_tsv(spark, folder, schema).collect()}
     assert back == {("杭州 ", 1), (None, None), ('q"uote', 3)}
+
+
+def test_register_sources(spark):
+    from jobloom.sources.catalog import register_sources
+
+    folder = tempfile.mkdtemp(prefix="sources-")
+    with open(f"{folder}/c.json", "w", encoding="utf-8") as f:
+        f.write(json.dumps({"id": "1", "name": "杭州", "parentname": "浙江"}, ensure_ascii=False))
+    names = register_sources(spark, "jobsrc", {"city_list": folder})
+    assert names == ["jobsrc.city_list"]
+    assert spark.table("jobsrc.city_list").collect()[0]["name"] == "杭州"
+    register_sources(spark, "jobsrc", {"city_list": folder}, reset=True)
+    assert spark.table("jobsrc.city_list").count() == 1
