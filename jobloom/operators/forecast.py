@@ -2,7 +2,7 @@
 
 Features are the title, the job category and the year. Forests do not
 extrapolate, so every year after the training range gets the same band per
-title; this is the source model's behaviour and is kept.
+title. This is expected of the model, not a defect.
 """
 
 from __future__ import annotations

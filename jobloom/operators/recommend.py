@@ -15,7 +15,7 @@ from jobloom.operators.ranking import number_rows
 from jobloom.operators.sizing import broadcast_if_small
 from jobloom.operators.text_match import nearest_titles, substring_hits
 
-# Factor model settings, as in the source recommender.
+# Factor model settings: rank 10, 10 rounds, regularization 0.1.
 ALS_RANK = 10
 ALS_MAX_ITER = 10
 ALS_REG = 0.1
