@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.numbers import parse_int_strict
 from jobloom.functions.pay import normalize_salary
 from jobloom.functions.places import place_piece, place_rule_fallback
-from jobloom.operators.sizing import broadcast_if_small
+from jobloom.operators.sizing import broadcast_if_small, has_at_most
 from jobloom.schema import RAW_POSTING_COLUMNS
 
 PLACE_COLUMNS = ("company_location", "job_position")
@@ -36,13 +36,28 @@ def city_lookup(cities_text: DataFrame) -> DataFrame:
     )
 
 
+# Largest city lookup inlined into the plan as a map literal.
+INLINE_LOOKUP_MAX_ROWS = 5_000
+
+
 def normalize_places(df: DataFrame, columns, lookup: DataFrame) -> DataFrame:
     """Rewrite each place column as ``province/city`` (rules in ``jobloom.functions.places``).
 
-    The city lookup is small and joined by broadcast after a size check, so the
-    rewrite runs map-side without shuffling the postings.
+    The city lookup is small: up to ``INLINE_LOOKUP_MAX_ROWS`` cities it is
+    inlined as a map literal (no join at all, which also spares a stream one
+    broadcast per micro-batch); above that it is joined by broadcast after a
+    size check. Either way the postings are never shuffled.
     """
-    cities = broadcast_if_small(lookup.select("city", "province"))
+    pairs = lookup.select("city", "province")
+    if has_at_most(pairs, INLINE_LOOKUP_MAX_ROWS):
+        entries = [F.lit(v) for r in pairs.collect() for v in (r["city"], r["province"])]
+        table = F.create_map(*entries) if entries else F.create_map().cast("map<string,string>")
+        out = df
+        for c in columns:
+            piece = place_piece(F.col(c))
+            out = out.withColumn(c, place_rule_fallback(piece, F.try_element_at(table, piece)))
+        return out
+    cities = broadcast_if_small(pairs)
     out = df
     for c in columns:
         piece, prov, city = f"_{c}_piece", f"_{c}_province", f"_{c}_city"

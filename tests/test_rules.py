@@ -125,3 +125,14 @@ def test_edit_distance_counts_code_points(a, b, d):
 
     matrix, lengths = code_point_matrix([b])
     assert int(levenshtein_many(a, matrix, lengths)[0]) == d
+
+
+def test_places_through_the_join_path(spark, monkeypatch):
+    import jobloom.operators.normalize as norm
+
+    monkeypatch.setattr(norm, "INLINE_LOOKUP_MAX_ROWS", 0)
+    cities = spark.createDataFrame(CITIES, "id string, name string, parentid string, parentname string")
+    df = spark.createDataFrame([(p,) for p, _ in PLACES], "place string").withColumn("location", F.col("place"))
+    out = {r["place"]: r["location"] for r in normalize_places(df, ["location"], city_lookup(cities)).collect()}
+    for place, expected in PLACES:
+        assert out[place] == expected, place
