@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobloom.session import table_dir
@@ -48,20 +49,18 @@ def export_tsv(df: DataFrame, path: str) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported TSV folder back with the given schema (``\\N`` is null)."""
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", False)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", TSV_NULL)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    """Read an exported TSV folder back with the given schema.
+
+    Lines are split on tabs as text, so ``\\N`` is null and an empty field is
+    ``''`` (a CSV reader would turn both into null); values are then cast to the
+    schema's types.
+    """
+    parts = F.split(F.col("value"), "\t", -1)
+    cols = [
+        F.when(F.get(parts, i) == TSV_NULL, F.lit(None)).otherwise(F.get(parts, i)).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
+    return spark.read.text(path).select(*cols)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:

@@ -46,13 +46,13 @@ def test_city_and_history_json(spark):
 
 def test_tsv_round_trip(spark):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType())])
-    df = spark.createDataFrame([("杭州 ", 1), (None, None), ('q"uote', 3)], schema)
+    df = spark.createDataFrame([("杭州 ", 1), (None, None), ('q"uote', 3), ("", 4)], schema)
     folder = tempfile.mkdtemp(prefix="tsv-") + "/out"
     export_tsv(df, folder)
     text = sorted(r[0] for r in spark.read.text(folder).collect())
-    assert text == sorted(["杭州 \t1", "\\N\t\\N", 'q"uote\t3'])
+    assert text == sorted(["杭州 \t1", "\\N\t\\N", 'q"uote\t3', "\t4"])
     back = {tuple(r) for r in read_tsv(spark, folder, schema).collect()}
-    assert back == {("杭州 ", 1), (None, None), ('q"uote', 3)}
+    assert back == {("杭州 ", 1), (None, None), ('q"uote', 3), ("", 4)}
 
 
 def test_register_sources(spark):
