@@ -22,10 +22,10 @@ def value_filter(values: DataFrame, column: str) -> Callable[[np.ndarray], np.nd
         values.where(F.col(column).isNotNull())
         .groupBy(F.shiftright(slot, 5).alias("place"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(`{column}` & 31 AS int))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bitmap = np.zeros(SLOTS // 32, np.uint32)
-    bitmap[rows["place"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
+    bitmap[rows["place"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
     shared = values.sparkSession.sparkContext.broadcast(bitmap)
 
     def passes(found: np.ndarray) -> np.ndarray:

@@ -233,14 +233,14 @@ def document_scores(docs: DataFrame) -> DataFrame:
     nodes = weighted_nodes(grams).where(F.col("seen") >= n_bytes * MIN_NODE_SHARE).select(
         F.expr("code | shiftleft(cast(depth AS long), 59) | shiftleft(cast(bit AS long), 56)").alias("key"),
         F.col("one").cast("float").alias("one"), F.col("stop").cast("float").alias("stop"),
-    ).toPandas()
-    frequent = words.where(F.col("n") >= n_words * MIN_WORD_SHARE).select("key", "n").toPandas()
-    keys, word_keys = nodes["key"].to_numpy(np.int64).view(np.uint64), frequent["key"].to_numpy(np.int64).view(np.uint64)
+    ).toArrow()
+    frequent = words.where(F.col("n") >= n_words * MIN_WORD_SHARE).select("key", "n").toArrow()
+    keys, word_keys = nodes["key"].to_numpy().view(np.uint64), frequent["key"].to_numpy().view(np.uint64)
     order, word_order = np.argsort(keys), np.argsort(word_keys)
     none = np.full(1, np.uint64((1 << 64) - 1))
     model = Model(
-        keys[order] if len(keys) else none, *(nodes[c].to_numpy(np.float32)[order] if len(keys) else np.full(1, 0.5, np.float32) for c in ("one", "stop")),
-        word_keys[word_order], frequent["n"].to_numpy(np.int64)[word_order],
+        keys[order] if len(keys) else none, *(nodes[c].to_numpy()[order] if len(keys) else np.full(1, 0.5, np.float32) for c in ("one", "stop")),
+        word_keys[word_order], frequent["n"].to_numpy()[word_order],
     )
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

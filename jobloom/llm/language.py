@@ -48,7 +48,7 @@ def trigram_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
     rows = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
-        .mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+        .mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     )
     langs = sorted(rows["lang"].unique())
     counts = np.full((len(langs), BUCKETS), 0.5)
