@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.bitmap import value_filter
-from jobloom.llm.storage import saved
+from jobloom.llm.storage import matched, saved
 from jobloom.llm.words import ALPHANUMERIC, find_words, gram_hashes, lowered_bytes, text_blocks, word_hashes
 
 # Words in a fingerprinted gram of a full window.
@@ -162,4 +162,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Rows without a ``doc_id`` stay.
     """
     hit = saved(benchmark_hits(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return matched(docs, hit, "left_anti").select(docs.columns)

@@ -14,7 +14,7 @@ from jobloom.llm.bitmap import value_filter
 from jobloom.llm.graph import components
 from jobloom.llm.pigeonhole import close_links, dealt
 from jobloom.llm.simhash import majority_bits
-from jobloom.llm.storage import saved
+from jobloom.llm.storage import matched, saved
 from jobloom.llm.words import ALPHANUMERIC, BASE, INVERSE, Words, find_words, lowered_bytes, mixed, powers, text_blocks, word_hashes
 
 MAX_BITS = 3
@@ -26,7 +26,7 @@ LINES = "doc_id long, line long, key long, fingerprint long, words binary"
 
 
 def _lines(block: pa.RecordBatch) -> pa.RecordBatch:
-    """The lines with words of a block of texts. Case, punctuation, spacing and the values of digits don't count."""
+    """The lines with words of a block of texts. The case of A-Z, punctuation, spacing and the values of digits don't count."""
     data, texts_at = lowered_bytes(block["text"])
     breaks = np.flatnonzero(data == 10) + 1
     data[(data >= 48) & (data <= 57)] = 48
@@ -152,11 +152,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     rows without a ``doc_id``. Rows that repeat a ``doc_id`` count as one document and lose the same lines. An
     empty table stays empty. Other columns, whatever their names, only pass through.
     """
-    gone = repeated_lines(docs).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
+    gone = repeated_lines(docs)
+    rows = docs.select("doc_id", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i.cast("long"))), "\n")
-    cut = rows.join(gone, F.col("doc.doc_id") == F.col("id"), "left").select("doc", "gone", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"))
+    cut = matched(rows, gone, "left").select("doc", "gone", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"))
     cut = cut.where(F.col("gone").isNull() | F.col("text").rlike("[0-9A-Za-z\\u0080-\\x{10FFFF}]"))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("gone").isNull(), F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
     return cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.storage import saved
+from jobloom.llm.storage import matched, saved
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -158,4 +158,4 @@ def documents_in_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
         ).where("mix.taken > 0"),
         "taken",
     )
-    return docs.drop("mix").join(taken, "doc_id")
+    return matched(docs.drop("mix"), taken, "inner")

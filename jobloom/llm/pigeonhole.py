@@ -14,6 +14,8 @@ from jobloom.llm.storage import saved
 
 # Fingerprints that share a key are compared with each other in one go up to this number; more are dealt out in parts.
 GROUP_ROWS = 1000
+# Frequent keys are found in a sample of one row in this many. It only decides how work is split; all rows take part.
+SAMPLE = 16
 
 
 def block_masks(blocks: int, max_bits: int) -> list[int]:
@@ -80,8 +82,9 @@ def dealt(rows: DataFrame, key: str, member: str) -> DataFrame:
     Keys with over ``GROUP_ROWS`` rows are split into parts by a hash of ``member``, and every pair of parts gets a
     key, so no task has to hold all rows of a frequent key.
     """
-    parts = F.ceil(F.col("count") / GROUP_ROWS)
-    crowded = saved(rows.groupBy(key).count().where(F.col("count") > GROUP_ROWS).select(key, parts.alias("parts")), "crowded")
+    sampled = rows.where(F.pmod(F.xxhash64(member, F.lit("sample")), F.lit(SAMPLE)) == 0).groupBy(key).count()
+    parts = F.ceil(F.col("count") * SAMPLE / GROUP_ROWS)
+    crowded = saved(sampled.where(F.col("count") > GROUP_ROWS / SAMPLE).select(key, parts.alias("parts")), "crowded")
     part = F.pmod(F.xxhash64(member), F.col("parts"))
     pairs = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.xxhash64(key, F.least(part, other), F.greatest(part, other))
@@ -98,10 +101,10 @@ def close_links(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """
     masks = F.array(*(F.lit(m) for m in block_masks(blocks, max_bits)))
     keyed = prints.select("fingerprint", F.posexplode(masks).alias("mask", "bits")).select(
-        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("bits"))).alias("key"), "fingerprint"
+        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("bits"))).alias("blocks"), "fingerprint"
     )
     return (
-        dealt(keyed, "key", "fingerprint").select("key", "fingerprint").repartition("key").sortWithinPartitions("key")
+        dealt(keyed, "blocks", "fingerprint").select("blocks", "fingerprint").repartition("blocks").sortWithinPartitions("blocks")
         .mapInArrow(lambda batches: _linked(batches, max_bits), "a long, b long")
         .distinct()
     )

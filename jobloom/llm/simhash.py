@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.graph import components
 from jobloom.llm.pigeonhole import close_links
-from jobloom.llm.storage import saved
+from jobloom.llm.storage import matched, saved
 from jobloom.llm.words import SPACED, find_words, lowered_bytes, spaced_words, text_blocks
 from jobloom.llm.xxh64 import xxh64
 
@@ -100,4 +100,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     gone = saved(found.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return matched(docs, gone, "left_anti").select(docs.columns)
