@@ -10,36 +10,24 @@ from jobloom.schema import RAW_POSTING_COLUMNS
 from jobloom.sources.postings import load_raw_postings
 from jobloom.streaming.warehouse_stream import read_crawl_stream
 
-# How long an exact repeat of a row may trail it, in crawl time, and still be caught.
-DEFAULT_REPEAT_WINDOW = "30 days"
-
 
 def start_dedup_stream(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
     files_per_batch: int = 1,
-    repeat_window: str = DEFAULT_REPEAT_WINDOW,
     source_recursive: bool = False,
 ) -> StreamingQuery:
     """Append each distinct posting row (all 22 columns, nulls as ``''``) once to ``out_dir``.
 
-    Rows are keyed by a hash of all their columns plus ``crawled_at``; the
-    dedup state holds only those keys, and a watermark on ``crawled_at`` drops
-    keys older than ``repeat_window`` behind the newest crawl, so state stays
-    bounded. Exact repeats share their ``crawled_at``, so they are always caught
-    while files arrive in crawl order. The Parquet file sink commits each batch
+    Rows are keyed by a hash of all their columns plus ``crawled_at``. The dedup
+    state holds only those keys and keeps them, so a crawl that arrives months
+    late appears in full and its repeats are still caught. The Parquet file sink commits each batch
     in its log, so a restart never emits a row twice.
     """
     rows = load_raw_postings(read_crawl_stream(spark, source_dir, files_per_batch, source_recursive))
     keyed = rows.withColumn("row_key", F.md5(F.to_json(F.struct(*[F.col(c) for c in RAW_POSTING_COLUMNS]))))
-    event_time = F.col("crawled_at").cast("timestamp")
-    distinct = (
-        keyed.withColumn("_event_time", event_time)
-        .withWatermark("_event_time", repeat_window)
-        .dropDuplicates(["row_key", "_event_time"])
-        .drop("_event_time")
-    )
+    distinct = keyed.dropDuplicates(["row_key", "crawled_at"])
     return (
         distinct.drop("row_key")
         .writeStream.format("parquet")
