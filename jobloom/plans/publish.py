@@ -12,7 +12,7 @@ from jobloom.operators.normalize import normalize_postings
 from jobloom.operators.titles import label_job_types
 from jobloom.operators.warehouse import Warehouse, build_base_tables
 from jobloom.plans import inputs
-from jobloom.session import shared_dir
+from jobloom.session import job_dir, shared_dir
 from jobloom.sources.sinks import export_tsv, save_table
 
 # Stored names of the three base tables.
@@ -71,15 +71,13 @@ def report_frames(tables: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, cluster: bool = True) -> Warehouse:
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Full refresh of the three stored base tables; jobs get their title clusters."""
     normalized = inputs.normalized_postings(spark, data_dir).persist()
     try:
         tables = build_base_tables(normalized)
         companies = save_table(tables.companies, COMPANY_TABLE)
-        jobs = tables.jobs
-        if cluster:
-            jobs = label_job_types(save_table(jobs, JOB_TABLE + "_unlabelled"))
+        jobs = label_job_types(save_table(tables.jobs, JOB_TABLE + "_unlabelled"))
         stored_jobs = save_table(jobs, JOB_TABLE)
         salaries = save_table(tables.salaries, SALARY_TABLE)
     finally:
@@ -96,13 +94,24 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "name string, table_name string, path string, rows bigint")
 
 
+def written_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The base tables, without title clusters, as read back from a folder of this run."""
+    folder = job_dir(spark, "base_tables")
+    written = {}
+    for name, frame in vars(inputs.base_tables(spark, data_dir)).items():
+        frame.write.parquet(f"{folder}/{name}")
+        written[name] = spark.read.parquet(f"{folder}/{name}")
+    return Warehouse(**written)
+
+
 def materialize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the eleven reports from the warehouse and replace each stored report table.
 
-    The base tables are stored first, so every report starts from the written
-    warehouse instead of normalizing the postings again.
+    The base tables are written to a folder of this run first, so every report
+    starts from them instead of normalizing the postings again, and the stored
+    warehouse with its job labels stays as it is.
     """
-    tables = refresh_warehouse(spark, data_dir, cluster=False)
+    tables = written_tables(spark, data_dir)
     out = []
     for name, frame in report_frames(tables).items():
         table = REPORT_TABLES[name]
@@ -128,7 +137,7 @@ def report_schema(spark: SparkSession, data_dir: str, table: str):
 def export_warehouse_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base tables and the reports as TSV folders, replacing earlier exports."""
     root = f"{shared_dir(spark)}/exports"
-    tables = refresh_warehouse(spark, data_dir, cluster=False)
+    tables = refresh_warehouse(spark, data_dir)
     out = []
     for table, frame in export_frames(tables).items():
         path = f"{root}/{table}"
@@ -137,6 +146,17 @@ def export_warehouse_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, out)
 
 
+def append_additions(added: Warehouse, prefix: str) -> Warehouse:
+    """Append ``added`` to the stored tables, salaries first.
+
+    New jobs tell which salaries are new, and new companies come from the crawl alone. So a merge that stops in
+    between can run again: what is still missing is found again, and nothing is added twice.
+    """
+    salaries = save_table(added.salaries, prefix + SALARY_TABLE, mode="append")
+    jobs = save_table(added.jobs, prefix + JOB_TABLE, mode="append")
+    return Warehouse(save_table(added.companies, prefix + COMPANY_TABLE, mode="append"), jobs, salaries)
+
+
 def merge_crawl_into_warehouse(spark: SparkSession, data_dir: str, cutoff: str = "2020-07-01") -> DataFrame:
     """Build the warehouse from crawls before ``cutoff``, then upsert the later crawls.
 
@@ -155,11 +175,6 @@ def merge_crawl_into_warehouse(spark: SparkSession, data_dir: str, cutoff: str =
         save_table(base.salaries, "merge_" + SALARY_TABLE),
     )
     for _ in range(2):
-        added = warehouse_additions(current, after)
-        current = Warehouse(
-            save_table(added.companies, "merge_" + COMPANY_TABLE, mode="append"),
-            save_table(added.jobs, "merge_" + JOB_TABLE, mode="append"),
-            save_table(added.salaries, "merge_" + SALARY_TABLE, mode="append"),
-        )
+        current = append_additions(warehouse_additions(current, after), "merge_")
     after.unpersist()
     return current.jobs

@@ -7,9 +7,11 @@ from jobloom.operators import normalize as norm
 from jobloom.operators import warehouse as wh
 from jobloom.operators.quality import assert_integrity, warehouse_integrity_counts
 from jobloom.plans import inputs
+from jobloom.plans.publish import COMPANY_TABLE, JOB_TABLE, SALARY_TABLE, written_tables
 from jobloom.sources.cities import register_city_list
 from jobloom.sources.pay_history import register_pay_history
 from jobloom.sources.postings import register_raw_postings
+from jobloom.sources.sinks import save_table
 
 
 def load_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +50,18 @@ def normalize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.base_tables(spark, data_dir).companies
+    """Replace the stored companies table and return it."""
+    return save_table(inputs.base_tables(spark, data_dir).companies, COMPANY_TABLE)
 
 
 def build_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.base_tables(spark, data_dir).jobs
+    """Replace the stored jobs table, without title clusters, and return it."""
+    return save_table(inputs.base_tables(spark, data_dir).jobs, JOB_TABLE)
 
 
 def build_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.base_tables(spark, data_dir).salaries
+    """Replace the stored salaries table and return it."""
+    return save_table(inputs.base_tables(spark, data_dir).salaries, SALARY_TABLE)
 
 
 def company_job_salary_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def wide_salary_table(tables: wh.Warehouse) -> DataFrame:
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of the warehouse's id and reference checks; fails unless all are 0."""
-    counts = warehouse_integrity_counts(inputs.base_tables(spark, data_dir))
+    """Build and write the base tables, then count violations in what was written: the warehouse's id and reference checks; fails unless all are 0."""
+    counts = warehouse_integrity_counts(written_tables(spark, data_dir))
     assert_integrity(counts)
     return counts

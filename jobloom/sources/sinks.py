@@ -11,6 +11,9 @@ from jobloom.session import table_dir
 # Marker for null fields in exported TSV.
 TSV_NULL = "\\N"
 
+# Characters that would break a row apart, and how they are written.
+TSV_ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as Parquet table ``name`` in the shared folder and register it.
@@ -30,11 +33,14 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
 def export_tsv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headerless, unquoted tab-separated text; null is ``\\N``.
 
-    Fields are written as they are: no quoting, no escaping, no trimming of
-    leading or trailing spaces, and ``''`` stays empty.
+    Fields are neither quoted nor trimmed, and ``''`` stays empty. Backslashes, tabs
+    and line breaks inside a value are written as ``\\\\``, ``\\t``, ``\\n`` and ``\\r``.
     """
+    texts = {c: F.col(f"`{c}`") for c, kind in df.dtypes if kind == "string"}
+    for plain, written in TSV_ESCAPES:
+        texts = {c: F.replace(value, F.lit(plain), F.lit(written)) for c, value in texts.items()}
     (
-        df.write.mode("overwrite")
+        df.withColumns(texts).write.mode("overwrite")
         .option("sep", "\t")
         .option("header", False)
         .option("quote", "\u0000")
@@ -56,8 +62,17 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     schema's types.
     """
     parts = F.split(F.col("value"), "\t", -1)
+
+
+    def restored(value):
+        # Written backslashes are set aside first, so that the letter after one isn't taken for an escape.
+        value = F.replace(value, F.lit("\\\\"), F.lit("\x00"))
+        for plain, written in TSV_ESCAPES[1:]:
+            value = F.replace(value, F.lit(written), F.lit(plain))
+        return F.replace(value, F.lit("\x00"), F.lit("\\"))
+
     cols = [
-        F.when(F.get(parts, i) == TSV_NULL, F.lit(None)).otherwise(F.get(parts, i)).cast(f.dataType).alias(f.name)
+        F.when(F.get(parts, i) == TSV_NULL, F.lit(None)).otherwise(restored(F.get(parts, i))).cast(f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)
     ]
     return spark.read.text(path).select(*cols)
