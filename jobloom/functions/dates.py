@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd with an optional " HH:mm:ss", and nothing else around it.
-_POSTING_TIME = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
+_POSTING_TIME = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-5][0-9]))?\z"
 
 
 def parse_posting_time(text: Column) -> Column:

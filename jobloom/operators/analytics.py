@@ -60,10 +60,10 @@ def approx_pay_quantiles_by_province(normalized: DataFrame, accuracy: int = 1000
     )
 
 
-def approx_distinct_jobs_by_city(normalized: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct posting URLs per normalized job place."""
+def approx_distinct_jobs_by_city(normalized: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimate of the distinct posting URLs per normalized job place, from a sketch that is exact for short lists."""
     return normalized.groupBy(F.col("job_position").alias("location")).agg(
-        F.approx_count_distinct("details_url", rsd).cast("double").alias("jobs_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("details_url", log_buckets)).cast("double").alias("jobs_estimate")
     )
 
 
@@ -131,8 +131,13 @@ def merge_latest(current: DataFrame, crawl: DataFrame) -> DataFrame:
 
 
 def sample_postings(raw: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's place in its file, so the same files give the same rows however
+    they are split among tasks. ``raw`` must come straight from files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return raw.where(F.shiftrightunsigned(place, 33) < int(fraction * (1 << 31)))
 
 
 def fold_keyword(keyword) -> F.Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.numbers import parse_int_strict
-from jobloom.operators.sizing import has_at_most
 
 # Class attribute of a listing page's links to detail pages.
 DETAIL_LINK_CLASS = "title ellipsis font"
@@ -18,12 +17,11 @@ DETAIL_LINK_CLASS = "title ellipsis font"
 ALLOWED_DOMAINS = ("jobsite.example",)
 
 # Any attribute-carrying <a ...> start tag, and any <li ...>text element.
-_A_TAG = r"(?is)<a\s[^>]*>"
+_A_TAG = r"""(?is)<a\s(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Parts of a page whose markup isn't content.
+_NOT_MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 _LI_ELEMENT = r"(?is)<li(\s[^>]*)?>([^<]*)"
 
-# Largest entity map that is handed to every task as one array.
-GLYPH_MAP_MAX_ROWS = 100_000
-
 
 def _after_first(text, marker: str) -> F.Column:
     """The text after the first ``marker``; null when the marker is absent."""
@@ -45,8 +43,8 @@ def page_site(url) -> F.Column:
     return F.regexp_extract(url, r"\A([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
 
 
-def tag_listing_pages(pages: DataFrame) -> DataFrame:
-    """Add the channel (letters after the first ``type=``) and page number (after ``page=``)."""
+def tag_listing_pages(pages: DataFrame, *kept: str) -> DataFrame:
+    """Each page's id, URL, channel (letters after the first ``type=``) and page number (after ``page=``), then ``kept``."""
     channel = F.regexp_extract(_after_first(F.col("url"), "type="), r"\A([a-z]+)", 1)
     page_no = F.regexp_extract(_after_first(F.col("url"), "page="), r"\A([0-9]+)", 1)
     return pages.select(
@@ -54,13 +52,13 @@ def tag_listing_pages(pages: DataFrame) -> DataFrame:
         "url",
         F.when(channel != "", channel).alias("channel"),
         F.when(page_no != "", page_no.try_cast("int")).alias("page_no"),
+        *kept,
     )
 
 
 def _good_listing_pages(pages: DataFrame) -> DataFrame:
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    tags = tag_listing_pages(ok.select("page_id", "url"))
-    return ok.select("page_id", "html").join(tags, "page_id").where(F.col("channel").isNotNull())
+    return tag_listing_pages(ok, "html").where(F.col("channel").isNotNull())
 
 
 def resolve_link(href, page_url) -> F.Column:
@@ -84,7 +82,7 @@ def extract_detail_links(pages: DataFrame, link_class: str = DETAIL_LINK_CLASS)
     """
     listing = _good_listing_pages(pages)
     tags = listing.select(
-        "page_id", "url", "channel", F.explode(F.regexp_extract_all("html", F.lit(_A_TAG), 0)).alias("tag")
+        "page_id", "url", "channel", F.explode(F.regexp_extract_all(F.regexp_replace("html", _NOT_MARKUP, " "), F.lit(_A_TAG), 0)).alias("tag")
     )
     links = tags.where(
         (_attribute(F.col("tag"), "class") == link_class) & _attribute(F.col("tag"), "href").isNotNull()
@@ -132,7 +130,7 @@ def expand_pagination(pages: DataFrame, last_item: int = 6) -> DataFrame:
 
 def host_allowed(link, domains=ALLOWED_DOMAINS) -> F.Column:
     """True when the link's host is one of ``domains`` or a sub-domain of one (case-insensitive)."""
-    host = F.lower(F.try_parse_url(link, F.lit("HOST")))
+    host = F.lower(F.regexp_extract(link, r"\A[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     test = F.lit(False)
     for d in domains:
         d = d.lower()
@@ -161,17 +159,15 @@ def pending_detail_links(queue: DataFrame, pages: DataFrame) -> DataFrame:
 
 def crawl_fetch_report(pages: DataFrame) -> DataFrame:
     """Fetched pages per page kind and HTTP status, with failed and refetched pages."""
-    tagged = tag_listing_pages(pages.select("page_id", "url")).select("page_id", "channel")
     fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
     rows = (
-        pages.select("page_id", "url", "status", "html")
-        .join(tagged, "page_id")
+        tag_listing_pages(pages.withColumn("no_html", F.col("html").isNull()), "status", "no_html")
         .join(fetches, "url")
         .select(
             F.when(F.col("channel").isNotNull(), F.lit("listing")).otherwise(F.lit("detail")).alias("kind"),
             "status",
             "url",
-            F.col("html").isNull().alias("no_html"),
+            "no_html",
             (F.col("fetches") > 1).alias("refetched"),
         )
     )
@@ -188,11 +184,9 @@ def decode_pages(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
 
     Each entity (such as ``&#xe0a1``, matched without a semicolon) becomes its
     character, longer entities first, then every ``&nbsp;`` becomes a space. The
-    map is size-checked and gathered into one array row that is broadcast to
-    every task, so pages are never shuffled.
+    map has one entry per character of a web font, so it is gathered into one
+    array row for every task, and pages are never shuffled.
     """
-    if not has_at_most(glyphs, GLYPH_MAP_MAX_ROWS):
-        raise ValueError(f"the glyph map has more than {GLYPH_MAP_MAX_ROWS} entries")
     entries = glyphs.agg(
         F.sort_array(
             F.collect_list(F.struct((-F.length("entity")).alias("order"), "entity", "replacement"))

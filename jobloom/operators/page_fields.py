@@ -24,6 +24,9 @@ ship_by_value(sys.modules[__name__])
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+# Elements that end where the next of their kind begins.
+CLOSED_BY_NEXT = {"p", "li", "option", "tr", "td", "th", "dd", "dt"}
+
 
 @dataclass
 class Element:
@@ -45,10 +48,12 @@ class Element:
         return [c for c in self.children if isinstance(c, Element) and (tag is None or c.tag == tag)]
 
     def walk(self):
-        for c in self.children:
-            if isinstance(c, Element):
-                yield c
-                yield from c.walk()
+        """All elements below this one in document order, however deep they lie."""
+        waiting = self.element_children()[::-1]
+        while waiting:
+            found = waiting.pop()
+            yield found
+            waiting += found.element_children()[::-1]
 
 
 class _TreeBuilder(HTMLParser):
@@ -67,6 +72,8 @@ class _TreeBuilder(HTMLParser):
         return self.line_starts[line - 1] + col
 
     def handle_starttag(self, tag, attrs):
+        if tag in CLOSED_BY_NEXT and self.stack[-1].tag == tag:
+            self.stack.pop().end = self._position()
         node = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1], start=self._position())
         self.stack[-1].children.append(node)
         if tag not in VOID:

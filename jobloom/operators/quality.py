@@ -28,7 +28,9 @@ def profile_columns(df: DataFrame, columns=POSTING_FIELDS) -> DataFrame:
         F.count(F.col("value")).cast("long").alias("distinct_values"),
         F.max(F.length(F.col("value"))).cast("int").alias("max_chars"),
     )
-    return profile.orderBy("column_name")
+    # An empty table has a row per column too.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(profile, "column_name", "left").fillna(0, ["nulls", "empties", "distinct_values"]).orderBy("column_name")
 
 
 def duplicate_rows(raw: DataFrame, columns=RAW_POSTING_COLUMNS) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from jobloom.functions.ids import surrogate_id
 from jobloom.operators.analytics import fold_keyword
 from jobloom.operators.ranking import number_rows
-from jobloom.operators.sizing import broadcast_if_small
 from jobloom.operators.text_match import nearest_titles, substring_hits
 
 # Factor model settings: rank 10, 10 rounds, regularization 0.1.
@@ -76,7 +75,7 @@ def nearest_jobs_per_keyword(keywords: DataFrame, jobs: DataFrame, n: int = 5) -
         .where(F.col("_r") <= n)
         .drop("_r")
     )
-    candidates = first_jobs.join(broadcast_if_small(titles.drop("rank")), "job_name", "inner")
+    candidates = first_jobs.join(titles.drop("rank"), "job_name", "inner")
     order = Window.partitionBy("keyword").orderBy("distance", "job_name", "origin_url", "job_id")
     ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return ranked.select(
@@ -92,7 +91,7 @@ def match_jobs(user_keywords: DataFrame, jobs: DataFrame, n: int = 5) -> DataFra
     """
     per_keyword = nearest_jobs_per_keyword(user_keywords.select("keyword"), jobs, n)
     users = user_keywords.select("user_id", "keyword")
-    return users.join(broadcast_if_small(per_keyword), "keyword", "inner").select(
+    return users.join(per_keyword, "keyword", "inner").select(
         "user_id", "keyword", "job_id", "company_name", "job_name", "origin_url", "distance", "rank"
     )
 
@@ -129,7 +128,7 @@ class KeywordModel:
 def fit_keyword_model(searches: DataFrame, seed: int = 42, max_iter: int = ALS_MAX_ITER) -> KeywordModel:
     """Factorize the user-by-keyword matrix, treating search counts as explicit ratings."""
     rows = usable_searches(searches)
-    keywords = broadcast_if_small(keyword_index(rows).select("keyword", "keyword_index"))
+    keywords = keyword_index(rows).select("keyword", "keyword_index")
     users = user_index(rows).select("user_id", "user_index")
     ratings = (
         rows.join(keywords, "keyword", "inner")

@@ -53,13 +53,19 @@ def salary_match_key(desc, name, location, company) -> F.Column:
     return surrogate_id("salary-match", desc, name, location, company)
 
 
+def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """One row per id. Rows with equal ids are equal, so the short id alone is shuffled as the key."""
+    others = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(*(F.first(c).alias(c) for c in others)).select(rows.columns)
+
+
 def build_companies(normalized: DataFrame) -> DataFrame:
     """One row and id per distinct (name, description, category, normalized place).
 
     Strings compare exactly, ``''`` included, so one company at ``杭州`` and
     ``杭州市`` is one row, and at two cities two rows (branches).
     """
-    return company_rows(normalized.select(*COMPANY_KEY).distinct())
+    return one_per_id(company_rows(normalized), "company_id")
 
 
 def company_rows(normalized: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def build_jobs(normalized: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame
     work nature, URL); repeated postings collapse, look-alikes under another URL
     stay separate. ``job_type`` is ``''`` until the titles are clustered.
     """
-    return job_rows(keyed_job_rows(normalized).distinct(), origin)
+    return one_per_id(job_rows(keyed_job_rows(normalized), origin), "job_id")
 
 
 def job_rows(keyed: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:

@@ -3,6 +3,8 @@ depend on the number of shuffle partitions."""
 
 import pytest
 
+from jobloom.operators import reports as rp
+from jobloom.plans import inputs
 from jobloom.plans import postings as pp
 from jobloom.plans import reports as pr
 from jobloom.plans import search as ps
@@ -32,7 +34,7 @@ def test_no_python_in_plan(spark, sf001, job):
 
 
 def test_scan_reads_only_used_columns(spark, sf001):
-    text = plan_text(pr.top_job_cities(spark, sf001))
+    text = plan_text(rp.top_job_cities(inputs.base_tables(spark, sf001).jobs))
     scans = [line for line in text.splitlines() if "raw_postings" in line and "ReadSchema" in line]
     assert scans
     for line in scans:
