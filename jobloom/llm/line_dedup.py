@@ -14,7 +14,7 @@ from jobloom.llm.bitmap import value_filter
 from jobloom.llm.graph import components
 from jobloom.llm.pigeonhole import close_links, dealt
 from jobloom.llm.simhash import majority_bits
-from jobloom.llm.storage import matched, saved
+from jobloom.llm.storage import saved
 from jobloom.llm.words import ALPHANUMERIC, BASE, INVERSE, Words, find_words, lowered_bytes, mixed, powers, text_blocks, word_hashes
 
 MAX_BITS = 3
@@ -156,7 +156,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i.cast("long"))), "\n")
-    cut = matched(rows, gone, "left").select("doc", "gone", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"))
+    cut = rows.join(gone, "doc_id", "left").select("doc", "gone", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"))
     cut = cut.where(F.col("gone").isNull() | F.col("text").rlike("[0-9A-Za-z\\u0080-\\x{10FFFF}]"))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("gone").isNull(), F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
     return cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

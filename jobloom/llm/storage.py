@@ -17,12 +17,3 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join whole documents with ``found`` on ``doc_id``.
-
-    What is found grows with the corpus, so it is never broadcast: the plan, and the space it takes, are those of a
-    large corpus at every size.
-    """
-    return docs.join(found.hint("merge"), "doc_id", how)
