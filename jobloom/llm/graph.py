@@ -23,6 +23,15 @@ def _hooked(links: DataFrame, to_larger: bool) -> DataFrame:
     return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node, which hangs on none."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("root")).unionAll(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("root"))
+    )
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("root").alias("root"))
+    return not nodes.where("up > 1 OR up = 1 AND root = 1").agg(F.count("*")).first()[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for each id in ``links (a, b)``: the smallest id it is linked to, over any number of steps.
 
@@ -31,12 +40,7 @@ def components(links: DataFrame) -> DataFrame:
     in one place, and each pass is stored before the next.
     """
     stars = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        found = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
+    while not _settled(stars):
         stars = saved(_hooked(_hooked(stars, to_larger=True), to_larger=False), "links")
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,16 +105,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def powers_to(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, out=out)
+# The longest table of powers so far, per base.
+POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """The first n powers of ``base``; tables grow by doubling, so blocks of like size share one."""
-    return powers_to(int(base), 1 << max(n, BLOCK_BYTES).bit_length())[:n]
+    """The first n powers of ``base``."""
+    if len(POWERS.get(int(base), ())) < n:
+        table = np.full(1 << max(n, BLOCK_BYTES).bit_length(), base, np.uint64)
+        table[0] = 1
+        POWERS[int(base)] = np.cumprod(table, out=table)
+    return POWERS[int(base)][:n] if n else np.zeros(0, np.uint64)
 
 
 def word_hashes(words: Words) -> np.ndarray:
