@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import parse_posting_time, year_month
-from jobloom.functions.pay import NEGOTIABLE
+from jobloom.functions.numbers import share
+from jobloom.functions.pay import NEGOTIABLE, normalize_salary
+from jobloom.functions.places import NATIONWIDE, WHOLE_REGION
+from jobloom.operators.forecast import parse_pay_history
+from jobloom.operators.normalize import place_normalization
 from jobloom.operators.reports import count_distinct_by
+from jobloom.operators.warehouse import salary_match_key
 from jobloom.schema import RAW_POSTING_COLUMNS
 
 # A normalized monthly band, such as 2.2K-3.3K/月.
@@ -144,3 +149,70 @@ def fold_keyword(keyword) -> F.Column:
     """Keyword with Unicode whitespace trimmed at both ends, lower-cased."""
     return F.lower(F.regexp_replace(keyword, r"(?U)^\s+|\s+$", ""))
 
+
+
+def branch_job_share(companies: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per company name and branch place: its company rows, their jobs, and their share of the name's jobs."""
+    job_counts = jobs.groupBy("company_id").agg(F.count(F.lit(1)).alias("jobs"))
+    places = companies.join(job_counts, "company_id", "left").groupBy("company_name", "location").agg(
+        F.count(F.lit(1)).alias("branches"), F.coalesce(F.sum("jobs"), F.lit(0)).alias("jobs")
+    )
+    total = F.sum("jobs").over(Window.partitionBy("company_name"))
+    return places.withColumn("share", share(F.col("jobs"), total))
+
+
+def reposted_jobs(normalized: DataFrame) -> DataFrame:
+    """Jobs advertised under several URLs, with every pay band offered for them.
+
+    A job is the same if its company name, title, description and place are. They are hashed, so that
+    descriptions aren't shuffled.
+    """
+    advert = salary_match_key(*(F.col(c) for c in ("job_detail", "new_job_name", "job_position", "company_name")))
+    names = {"company_name": "company_name", "new_job_name": "job_name", "job_position": "location"}
+    kept = [F.first(c).alias(c) for c in names.values()]
+    rows = normalized.select(advert.alias("advert"), "details_url", "salary", *(F.col(c).alias(n) for c, n in names.items()))
+    per_url = rows.groupBy("advert", "details_url").agg(*kept, F.array_sort(F.collect_set("salary")).alias("bands"))
+    groups = per_url.groupBy("advert").agg(
+        *kept, F.count(F.lit(1)).alias("urls"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("bands")))).alias("bands")
+    )
+    return groups.where("urls > 1").drop("advert")
+
+
+def unresolved_places(raw: DataFrame, lookup: DataFrame, city_list: DataFrame) -> DataFrame:
+    """Free-text places that no rule resolves, or that are taken for a province the city list doesn't have.
+
+    ``company_postings`` and ``job_postings`` count the posting URLs that use the place for the company and for the job.
+    """
+    places = place_normalization(raw, lookup).withColumn("province", F.regexp_extract("location", f"(?s)^(.*)/{WHOLE_REGION}$", 1))
+    provinces = city_list.select(F.col("parentname").alias("province")).distinct()
+    nowhere = places.where((F.col("location") == NATIONWIDE) & ~F.col("place").isin("", "全国"))
+    no_province = places.where(F.col("location").endswith(f"/{WHOLE_REGION}") & (F.col("location") != NATIONWIDE)).join(
+        provinces, "province", "left_anti"
+    )
+    uses = F.array(
+        *(F.struct(F.coalesce(c, F.lit("")).alias("place"), F.lit(c).alias("use")) for c in ("company_location", "job_position"))
+    )
+    used = raw.select("details_url", F.inline(uses)).where("details_url IS NOT NULL").distinct()
+    counts = used.groupBy("place").agg(
+        F.count_if(F.col("use") == "company_location").alias("company_postings"),
+        F.count_if(F.col("use") == "job_position").alias("job_postings"),
+    )
+    found = nowhere.select("place", "location").unionByName(no_province.select("place", "location"))
+    return found.join(counts, "place", "left").fillna(0, ["company_postings", "job_postings"])
+
+
+def pay_band_trend_per_title(postings: DataFrame, history: DataFrame) -> DataFrame:
+    """Per job title and year, the mean pay midpoint of its postings beside that of the pay history.
+
+    A posting counts once per URL, title, year and band; postings without a readable date or a stated pay don't count.
+    """
+    dated = postings.select(
+        "details_url", F.col("new_job_name").alias("job_name"),
+        F.year(parse_posting_time(F.col("job_date"))).alias("year"), normalize_salary(F.col("job_money")).alias("salary"),
+    ).where((F.col("salary") != NEGOTIABLE) & F.col("year").isNotNull())
+    bounds = [F.regexp_extract("salary", _MONTHLY_BAND, i).try_cast("double") for i in (1, 2)]
+    offered = dated.distinct().withColumn("mid", (bounds[0] + bounds[1]) / 2).groupBy("job_name", "year").agg(
+        F.count(F.lit(1)).alias("postings"), F.avg("mid").alias("mid")
+    )
+    past = parse_pay_history(history).where("mid IS NOT NULL").distinct()
+    return offered.join(past.groupBy("job_name", "year").agg(F.avg("mid").alias("history_mid")), ["job_name", "year"], "left")

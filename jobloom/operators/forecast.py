@@ -1,27 +1,30 @@
 """Pay forecasting: two random forests predict a title's band midpoint and half range.
 
-Features are the title, the job category and the year. Forests do not
+Features are the mean pay of the title and of the job category, and the year. Forests do not
 extrapolate, so every year after the training range gets the same band per
 title. This is expected of the model, not a defect.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.pay import format_salary_band, parse_salary_band
+from jobloom.session import shared_dir
 
 # Last year whose bands are known; later years are forecast.
 CUTOFF_YEAR = 2020
 TEST_FRACTION = 0.1
 HISTORY_COLUMNS = ["job_type", "job_name", "year", "salary"]
+# What the forests predict, and the columns of their predictions.
+TARGETS = {"mid": "mid_pred", "half_range": "half_pred"}
 
 
 def parse_pay_history(history: DataFrame) -> DataFrame:
@@ -66,38 +69,60 @@ def training_rows(history: DataFrame, cutoff: int = CUTOFF_YEAR, seed: int = 42)
     return holdout_split(parsed, seed=seed)
 
 
+# A title's or category's pay counts as if this many rows of average pay came with it.
+PRIOR_ROWS = 1
+
+
+def mean_targets(train: DataFrame, column: str, overall: Row) -> DataFrame:
+    """Per value of ``column``, the mean midpoint and half range of its rows, drawn towards the overall means."""
+    rows = F.count(F.lit(1)) + PRIOR_ROWS
+    means = [
+        ((F.sum(t) + PRIOR_ROWS * overall[t]) / rows).alias(f"{column}_{t}") for t in TARGETS
+    ]
+    return train.where(F.col(column).isNotNull()).groupBy(column).agg(*means).checkpoint()
+
+
 @dataclass
 class SalaryModel:
+    """Two forests over numbers: the mean pay of the title and of the category, and the year."""
+
     model: PipelineModel
+    titles: DataFrame
+    kinds: DataFrame
+    overall: Row
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``mid_pred`` and ``half_pred``; unseen titles and categories count as average ones."""
+        default = {f"{c}_{t}": self.overall[t] for c in ("job_name", "job_type") for t in TARGETS}
+        known = rows.join(self.titles, "job_name", "left").join(self.kinds, "job_type", "left")
+        return self.model.transform(known.fillna(default, list(default)))
 
 
 def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5) -> SalaryModel:
-    """Fit the indexers and two independent forests (midpoint, half range) on ``train``.
+    """Fit two independent forests (midpoint, half range) on ``train``.
 
-    Unseen titles and categories map to an extra index at prediction time;
-    ``maxBins`` is sized from the number of labels so any title count works.
+    Titles and categories enter as their mean pay, so the size of the forests doesn't follow the number of titles.
     """
-    titles = StringIndexer(inputCol="job_name", outputCol="title_idx", handleInvalid="keep").fit(train)
-    kinds = StringIndexer(inputCol="job_type", outputCol="kind_idx", handleInvalid="keep").fit(train)
-    bins = max(32, len(titles.labels) + 1, len(kinds.labels) + 1)
-    assembler = VectorAssembler(inputCols=["title_idx", "kind_idx", "year"], outputCol="features", handleInvalid="keep")
-    mid = RandomForestRegressor(
-        featuresCol="features", labelCol="mid", predictionCol="mid_pred",
-        numTrees=num_trees, maxDepth=max_depth, maxBins=bins, seed=seed,
-    )
-    half = RandomForestRegressor(
-        featuresCol="features", labelCol="half_range", predictionCol="half_pred",
-        numTrees=num_trees, maxDepth=max_depth, maxBins=bins, seed=seed + 1,
-    )
-    pipeline = Pipeline(stages=[titles, kinds, assembler, mid, half])
-    return SalaryModel(pipeline.fit(train))
+    shared_dir(train.sparkSession)
+    overall = train.agg(*(F.coalesce(F.avg(t), F.lit(0.0)).alias(t) for t in TARGETS)).first()
+    model = SalaryModel(PipelineModel([]), *(mean_targets(train, c, overall) for c in ("job_name", "job_type")), overall)
+    features = [f"{c}_{t}" for c in ("job_name", "job_type") for t in TARGETS]
+    assembler = VectorAssembler(inputCols=[*features, "year"], outputCol="features", handleInvalid="keep")
+    forests = [
+        RandomForestRegressor(
+            featuresCol="features", labelCol=target, predictionCol=prediction,
+            numTrees=num_trees, maxDepth=max_depth, seed=seed + i,
+        )
+        for i, (target, prediction) in enumerate(TARGETS.items())
+    ]
+    return replace(model, model=Pipeline(stages=[assembler, *forests]).fit(model.transform(train)))
 
 
 def salary_model_rmse(model: SalaryModel, rows: DataFrame) -> DataFrame:
     """RMSE of midpoint and half range on the train and test rows (four rows)."""
-    predicted = model.model.transform(rows)
+    predicted = model.transform(rows)
     parts = []
-    for target, pred in (("mid", "mid_pred"), ("half_range", "half_pred")):
+    for target, pred in TARGETS.items():
         parts.append(
             predicted.groupBy("split").agg(
                 F.sqrt(F.avg(F.pow(F.col(pred) - F.col(target), 2))).cast("double").alias("rmse")
@@ -109,10 +134,43 @@ def salary_model_rmse(model: SalaryModel, rows: DataFrame) -> DataFrame:
 def forecast_rows(model: SalaryModel, history: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     """The predicted band ``'<a>k-<b>k'`` of every input row after the cutoff (repeats kept)."""
     future = history.where(F.col("year") > cutoff).select("job_type", "job_name", "year")
-    predicted = model.model.transform(future)
+    predicted = model.transform(future)
     return predicted.select(
         "job_type",
         "job_name",
         F.col("year").cast("int"),
         format_salary_band(F.col("mid_pred"), F.col("half_pred")).alias("salary"),
     )
+
+
+def forecast_backtest(history: DataFrame, first: int = 2016, last: int = CUTOFF_YEAR, seed: int = 42) -> DataFrame:
+    """Per year, the midpoint error of a model that only knows earlier years, and of repeating each title's last pay.
+
+    Rows of titles without an earlier year are left out, and so are years without any other rows.
+    """
+    shared_dir(history.sparkSession)
+    rows = parse_pay_history(history).where("year IS NOT NULL AND mid IS NOT NULL").distinct()
+    rows = rows.withColumn("title", F.to_json(F.struct("job_type", "job_name"), {"ignoreNullFields": "false"})).checkpoint()
+    results = []
+    for year in range(first, last + 1):
+        earlier, now = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+        last_pay = (
+            earlier.groupBy("title", F.col("year").alias("before")).agg(F.avg("mid").alias("mid"))
+            .groupBy("title").agg(F.max_by("mid", "before").alias("last_mid"))
+        )
+        now = now.join(last_pay, "title")
+        if now.isEmpty():
+            continue
+        predicted = fit_salary_model(earlier, seed=seed).transform(now)
+
+        def error(guess: str) -> Column:
+            return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("mid"), 2)))
+
+        results.append(
+            predicted.agg(
+                F.lit(year).alias("year"), F.count(F.lit(1)).alias("rows"),
+                error("mid_pred").alias("model_rmse"), error("last_mid").alias("last_rmse"),
+            )
+        )
+    empty = history.sparkSession.createDataFrame([], "year int, rows long, model_rmse double, last_rmse double")
+    return reduce(DataFrame.unionByName, results, empty)

@@ -47,6 +47,11 @@ def pay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_pay_history(read_input(spark, data_dir, "pay_history"))
 
 
+def board_pay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay history of a second job board."""
+    return load_pay_history(read_input(spark, data_dir, "board_pay_history"))
+
+
 def search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_search_counts(read_input(spark, data_dir, "search_counts"))
 

@@ -49,3 +49,27 @@ def latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of the stored posting rows."""
     return an.sample_postings(inputs.stored_postings(spark, data_dir))
+
+
+def branch_job_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the jobs of each company name are spread over its branch places."""
+    tables = inputs.base_tables(spark, data_dir)
+    return an.branch_job_share(tables.companies, tables.jobs)
+
+
+def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs advertised again under another URL, with all their pay bands."""
+    return an.reposted_jobs(inputs.normalized_postings(spark, data_dir))
+
+
+def unresolved_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places to add to the city list, with the postings that use them."""
+    return an.unresolved_places(
+        inputs.stored_postings(spark, data_dir), inputs.cities(spark, data_dir), inputs.city_list_text(spark, data_dir)
+    )
+
+
+def pay_band_trend_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay offered per title and year beside the pay histories of both boards."""
+    history = inputs.pay_history(spark, data_dir).unionByName(inputs.board_pay_history(spark, data_dir))
+    return an.pay_band_trend_per_title(inputs.raw_postings(spark, data_dir), history)

@@ -1,8 +1,8 @@
 r"""Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each constant is one query over views named after the input tables
-(``raw_postings``, ``city_list``, ``pay_history``, ``search_counts``,
-``job_pages``, ``glyph_map``). The test suite runs them in DuckDB and compares
+(``raw_postings``, ``city_list``, ``pay_history``, ``board_pay_history``,
+``search_counts``, ``job_pages``, ``glyph_map``). The test suite runs them in DuckDB and compares
 the Spark jobs with them. They restate the rules independently of the Spark
 code: place and pay normalization, the id hashes and every report.
 """
@@ -364,3 +364,47 @@ FROM (SELECT job_type, job_name,
                   THEN TRY_CAST(regexp_extract(salary, '([0-9]+)k-([0-9]+)k', 2) AS DOUBLE) END AS high
       FROM pay_history)
 """
+
+BRANCH_JOB_SHARE_SQL = _WAREHOUSE + """
+SELECT company_name, location, branches, jobs, ((2000 * jobs + total) // (2 * total)) / 1000.0::DOUBLE AS share
+FROM (SELECT company_name, location, count(*)::BIGINT AS branches, sum(n)::BIGINT AS jobs,
+             (sum(sum(n)) OVER (PARTITION BY company_name))::BIGINT AS total
+      FROM co JOIN (SELECT company_id, count(*) AS n FROM jb GROUP BY company_id) USING (company_id)
+      GROUP BY company_name, location)
+"""
+
+REPOSTED_JOBS_SQL = _WAREHOUSE + """
+SELECT jb.company_name, jb.job_name, jb.location, count(DISTINCT jb.origin_url)::BIGINT AS urls,
+       list_sort(list_distinct(list(sa.salary))) AS bands
+FROM jb JOIN sa ON sa.job_id = jb.job_id
+GROUP BY jb.company_name, jb.job_name, jb.location, jb.job_desc HAVING count(DISTINCT jb.origin_url) > 1
+"""
+
+UNRESOLVED_PLACES_SQL = _WAREHOUSE + """
+SELECT pn.place, pn.location,
+       count(DISTINCT CASE WHEN part = 'company' THEN details_url END)::BIGINT AS company_postings,
+       count(DISTINCT CASE WHEN part = 'job' THEN details_url END)::BIGINT AS job_postings
+FROM pn JOIN (SELECT company_location AS place, details_url, 'company' AS part FROM rp
+              UNION ALL SELECT job_position, details_url, 'job' FROM rp) AS used ON used.place = pn.place
+WHERE (pn.location = '全国/全区' AND pn.place NOT IN ('', '全国'))
+   OR (pn.location LIKE '%/全区' AND pn.location <> '全国/全区'
+       AND pn.location NOT IN (SELECT parentname || '/全区' FROM city_list WHERE parentname IS NOT NULL))
+GROUP BY pn.place, pn.location
+"""
+
+PAY_BAND_TREND_SQL = _WAREHOUSE + f"""
+SELECT job_name, year, postings, mid, history_mid
+FROM (SELECT job_name, year, count(*)::BIGINT AS postings,
+             avg((split_part(salary, 'K-', 1)::DOUBLE + split_part(split_part(salary, 'K-', 2), 'K', 1)::DOUBLE) / 2) AS mid
+      FROM (SELECT DISTINCT details_url, new_job_name AS job_name, year(posted)::INTEGER AS year, salary
+            FROM (SELECT *, CASE WHEN regexp_full_match(job_date, '[0-9-]{{10}} [0-9:]{{8}}')
+                                 THEN TRY_STRPTIME(job_date, '%Y-%m-%d %H:%M:%S')
+                                 WHEN regexp_full_match(job_date, '[0-9-]{{10}}')
+                                 THEN TRY_STRPTIME(job_date, '%Y-%m-%d') END AS posted FROM np)
+            WHERE posted IS NOT NULL AND salary <> '薪资面议')
+      GROUP BY job_name, year)
+LEFT JOIN (SELECT job_name, year, avg(mid) AS history_mid
+           FROM (SELECT * FROM ({PARSED_PAY_HISTORY_SQL})
+                 UNION SELECT * FROM ({PARSED_PAY_HISTORY_SQL.replace("pay_history", "board_pay_history")}))
+           WHERE mid IS NOT NULL GROUP BY job_name, year) USING (job_name, year)
+"""

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_postings", "job_pages", "city_list", "glyph_map", "pay_history", "search_counts")
+TABLES = ("raw_postings", "job_pages", "city_list", "glyph_map", "pay_history", "board_pay_history", "search_counts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,13 +1,17 @@
 """Keyword matching against brute force, and the laws the trained models must keep."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from jobloom.operators import forecast
 from jobloom.operators import recommend as rc
 from jobloom.operators import titles as tt
 from jobloom.operators.text_match import nearest_titles, substring_hits
 from jobloom.plans import inputs
 from jobloom.plans import models as pm
 from jobloom.plans import search as ps
+from jobloom.sources.pay_history import load_pay_history
 
 
 def lev(a: str, b: str) -> int:
@@ -119,3 +123,22 @@ def test_recommendations(spark, sf001):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.count_distinct("job_id").alias("d"))
     assert per_user.where("n != 5 OR d != 5").count() == 0
     assert recs.select("recommend_id").distinct().count() == recs.count()
+
+
+def test_forecast_with_one_row_per_title(spark):
+    """Made-up history: as many titles as rows, and one title that is new after the known years."""
+    rows = [("IT", f"title {i}", "2019", f"{i % 7 + 2}k-{i % 7 + 4}k") for i in range(60)] + [("new", "unseen", "2021", None)]
+    history = load_pay_history(spark.createDataFrame(rows, "job_type string, job_name string, year string, salary string"))
+    model = forecast.fit_salary_model(forecast.training_rows(history).where("split = 'train'"))
+    (band,) = forecast.forecast_rows(model, history).collect()
+    assert band.job_name == "unseen" and re.fullmatch("-?[0-9]+k-[0-9]+k", band.salary)
+
+
+def test_backtest_ignores_later_years(spark):
+    """Made-up history: pay grows by one a year, so repeating the last pay is off by exactly one."""
+    rows = [("IT", f"title {i}", str(year), f"{year - 2010 + i}k-{year - 2008 + i}k") for i in range(8) for year in range(2014, 2019)]
+    schema = "job_type string, job_name string, year string, salary string"
+    both = [load_pay_history(spark.createDataFrame(part, schema)) for part in (rows, [r for r in rows if r[2] < "2018"])]
+    whole, cut = ([tuple(r) for r in forecast.forecast_backtest(h).orderBy("year").collect()] for h in both)
+    assert [(year, n, last) for year, n, _, last in whole] == [(2016, 8, 1.0), (2017, 8, 1.0), (2018, 8, 1.0)]
+    assert cut == whole[:2] and forecast.forecast_backtest(both[0].limit(0)).count() == 0
