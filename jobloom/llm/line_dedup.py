@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.bitmap import value_filter
 from jobloom.llm.graph import components
-from jobloom.llm.pigeonhole import close_links, dealt
-from jobloom.llm.simhash import majority_bits
+from jobloom.llm.pigeonhole import dealt
 from jobloom.llm.storage import saved
 from jobloom.llm.words import ALPHANUMERIC, BASE, INVERSE, Words, find_words, lowered_bytes, mixed, powers, text_blocks, word_hashes
 
-MAX_BITS = 3
-BLOCKS = 5
-MIN_SIMILARITY = 0.8
+# Lines are alike if at most one word in this many of the longer line is inserted, deleted or replaced.
+WORDS_PER_EDIT = 5
+# Distinct lines, about, in which frequent word runs are counted. The counts only decide by which runs lines meet.
+COUNTED_LINES = 100_000
 
-# words holds two bytes of each word's hash, enough to compare lines that are already alike.
-LINES = "doc_id long, line long, key long, fingerprint long, words binary"
+# words holds two bytes of each word's hash, enough to compare lines that share a run of words.
+LINES = "doc_id long, line long, key long, words binary"
 
 
 def _lines(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -38,7 +37,6 @@ def _lines(block: pa.RecordBatch) -> pa.RecordBatch:
     full = np.flatnonzero(words.counts)
     begin, stop = words.first[full], words.first[full + 1]
     keys = mixed((sums[stop] - sums[begin]) * powers(INVERSE, n)[begin] if n else sums[:0])
-    prints = majority_bits(hashes, words.first)[full]
     # The last of several texts that begin at one place is the one that has the line; those before it are empty.
     text = np.searchsorted(texts_at[:-1], lines_at[full], side="right") - 1
     number = np.searchsorted(breaks, lines_at[full], side="right") - np.searchsorted(breaks, texts_at[text], side="right")
@@ -46,10 +44,10 @@ def _lines(block: pa.RecordBatch) -> pa.RecordBatch:
     offsets = pa.array(np.append(begin, n).astype(np.int32) * 2).buffers()[1]
     return pa.RecordBatch.from_arrays(
         [
-            block["doc_id"].take(pa.array(text)), pa.array(number), pa.array(keys.view(np.int64)), pa.array(prints.view(np.int64)),
+            block["doc_id"].take(pa.array(text)), pa.array(number), pa.array(keys.view(np.int64)),
             pa.Array.from_buffers(pa.binary(), len(full), [None, offsets, pa.py_buffer(short)]),
         ],
-        ["doc_id", "line", "key", "fingerprint", "words"],
+        ["doc_id", "line", "key", "words"],
     )
 
 
@@ -75,37 +73,114 @@ def edit_distance(a: list[int], b: list[int]) -> int:
 
 def alike(a: list[int], b: list[int]) -> bool:
     longest = max(len(a), len(b))
-    allowed = int(longest * (1 - MIN_SIMILARITY) + 1e-9)
+    allowed = longest // WORDS_PER_EDIT
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
+def runs_to_share(n: int) -> int:
+    """How many runs of three words a line of ``n`` words has in common with any line that is alike, at least.
+
+    A line of L words has L - 2 runs, and each edit changes three at most. This is 1 or more from L = 6 on.
+    """
+    longer = range(max(n, 6), max(n, 6) + n // (WORDS_PER_EDIT - 1) + 1)
+    return min(size - 2 - 3 * (size // WORDS_PER_EDIT) for size in longer if size - n <= size // WORDS_PER_EDIT or size == longer[0])
+
+
+def word_runs(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of three words of ``lines``, the line it is in, and the number of words per line."""
+    sizes = np.array([len(w) // 2 for w in lines["words"].to_pylist()], np.int64)
+    words = np.frombuffer(b"".join(lines["words"].to_pylist()), np.uint16).astype(np.int64)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    runs = words[:-2] | words[1:-1] << 16 | words[2:] << 32
+    inside = line[:-2] == line[2:]
+    return runs[inside], line[:-2][inside], sizes
+
+
+def _meeting_runs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
+    """``(run, key)``: word runs of each line, rare ones first, so many that lines that are alike have one in common.
+
+    If two lines must share s runs, and all runs have one order, then the first of each line's runs, up to all but
+    s - 1, have one in common. Lines of four and five words can be alike without a common run of three, so they
+    also meet by their runs of two.
+    """
+    known, counts = frequent.value
+    for batch in batches:
+        for part in (batch.slice(i, 20_000) for i in range(0, len(batch), 20_000)):
+            runs, line, sizes = word_runs(part)
+            near = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+            count = np.where(known[near] == runs, counts[near], 0)
+            order = np.lexsort((runs, count, line))
+            place = np.arange(len(line)) - np.searchsorted(line, line)
+            lengths, at = np.unique(sizes, return_inverse=True)
+            shared = np.array([runs_to_share(int(n)) for n in lengths], np.int64)[at]
+            chosen = place < (sizes - 2 - shared + 1)[line]
+            keys = part["key"].to_numpy()
+            found = {(int(a) | int(b) << 16 | 1 << 48, keys[i]) for i in np.flatnonzero((sizes == 4) | (sizes == 5)) for a, b in pairwise(np.frombuffer(part["words"][i].as_py(), np.uint16))}
+            pairs = np.array([*found], np.int64).reshape(-1, 2)
+            pairs = np.concatenate([pairs, np.stack([runs[order][chosen], keys[line[chosen]]], axis=1)])
+            # A run that a line repeats comes several times in a row.
+            new = np.ones(len(pairs), bool)
+            new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[new, 0]), pa.array(pairs[new, 1])], ["run", "key"])
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between lines of one group that are close in fingerprint and in words; pairs already connected are skipped."""
-    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("group", "key", "fingerprint", "words"))))
+    """Links between lines of one group that are alike; pairs already connected are skipped.
+
+    An edit changes for at most two words whether they occur an odd number of times, so lines that differ in more
+    of these parities than twice the allowed edits needn't be compared word by word.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("group", "key", "words"))))
     links: list[tuple[int, int]] = []
     for _, members in groupby(rows, key=lambda r: r[0]):
-        _, keys, prints, words = zip(*members)
-        prints = np.array(prints, np.int64).view(np.uint64)
-        words = [np.frombuffer(w, np.uint16).tolist() for w in words]
+        _, keys, words = zip(*members)
+        words = [np.frombuffer(w, np.uint16) for w in words]
+        sizes = np.array([len(w) for w in words])
+        odd = np.stack([np.packbits(np.bincount(w & 255, minlength=256) & 1 > 0).view(np.uint64) for w in words])
         label = np.arange(len(keys))
         for i in range(len(keys) - 1):
-            for j in i + 1 + np.flatnonzero(np.bitwise_count(prints[i + 1 :] ^ prints[i]) <= MAX_BITS):
-                if label[i] != label[j] and alike(words[i], words[j]):
+            allowed = np.maximum(sizes[i + 1 :], sizes[i]) // WORDS_PER_EDIT
+            near = (np.abs(sizes[i + 1 :] - sizes[i]) <= allowed) & (label[i + 1 :] != label[i])
+            near &= np.bitwise_count(odd[i + 1 :] ^ odd[i]).sum(axis=1) <= 2 * allowed
+            for j in i + 1 + np.flatnonzero(near):
+                if label[i] != label[j] and alike(words[i].tolist(), words[j].tolist()):
                     label[label == label[j]] = label[i]
                     links.append((keys[i], keys[j]))
         if len(links) > 10_000:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema)
             links = []
     if links:
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema)
+
+
+def alike_links(distinct: DataFrame) -> DataFrame:
+    """``(a, b)`` links between the keys of ``distinct (key, words)``, enough to connect every two lines that are alike."""
+
+    def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(word_runs(batch)[0])], ["run"])
+
+    lines = distinct.select("key", "words")
+    chance = F.shiftrightunsigned(F.xxhash64("key"), 33) / float(1 << 31)
+    counted = lines.where(chance < COUNTED_LINES / max(1, lines.count())).mapInArrow(all_runs, "run long")
+    counted = counted.groupBy("run").count().where("count > 2").toArrow().sort_by("run")
+    known, counts = (np.append(counted[c].to_numpy(), last) for c, last in (("run", np.iinfo(np.int64).max), ("count", 0)))
+    frequent = distinct.sparkSession.sparkContext.broadcast((known, counts))
+
+    runs = lines.mapInArrow(lambda batches: _meeting_runs(batches, frequent), "run long, key long")
+    # Lines that have many runs in common meet once: runs with the same lines make one group.
+    same_run = Window.partitionBy("run")
+    met = dealt(runs, "run", "key").select("key", F.bit_xor(F.xxhash64("key")).over(same_run).alias("group"), F.count("*").over(same_run).alias("n"))
+    groups = saved(met.where("n > 1").select("group", "key").distinct(), "meeting_lines")
+    return groups.join(lines, "key").select("group", "key", "words").repartition("group").sortWithinPartitions("group").mapInArrow(_verified, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, gone)``: per document with repeated lines, the numbers, from 0, of the lines to remove.
 
-    Lines are compared by their words. Two lines are linked if they have the same words, or if their SimHashes
-    differ in at most ``MAX_BITS`` bits and the edit distance of their words is at most a fifth of the longer
-    line. Links chain; of each group the occurrence in the smallest ``doc_id``, and there the first, stays.
+    Lines are compared by their words. Two lines are linked if the edit distance of their words is at most a fifth
+    of the longer line. Links chain; of each group the occurrence in the smallest ``doc_id``, and there the first, stays.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,28 +190,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = saved(texts.mapInArrow(each, LINES), "lines")
     distinct = saved(
-        lines.groupBy("key").agg(F.first("fingerprint").alias("fingerprint"), F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")),
+        lines.groupBy("key").agg(F.first("words").alias("words"), F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")),
         "distinct_lines",
     )
-    near = components(close_links(distinct.select("fingerprint").distinct(), MAX_BITS, BLOCKS)).withColumnRenamed("id", "fingerprint")
-    grouped = distinct.join(near, "fingerprint", "left").select("key", F.coalesce("component", "fingerprint").alias("group"))
-    several = grouped.groupBy("group").count().where("count > 1").select("group")
-    members = saved(grouped.join(several, "group"), "alike")
-
-    passes = value_filter(members, "key")
-
-    def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(batch["key"].to_numpy())))
-
-
-    words = lines.select("key", "fingerprint", "words").mapInArrow(with_words, "key long, fingerprint long, words binary").dropDuplicates(["key"])
-    links = (
-        dealt(members.join(words, "key"), "group", "key").select("group", "key", "fingerprint", "words")
-        .repartition("group").sortWithinPartitions("group")
-        .mapInArrow(_verified, "a long, b long")
-    )
-    linked = saved(components(links).withColumnRenamed("id", "key"), "linked_lines")
+    linked = saved(components(alike_links(distinct)).withColumnRenamed("id", "key"), "linked_lines")
 
     repeated = distinct.join(linked, "key", "left").where("n > 1 OR component IS NOT NULL").select("key", F.coalesce("component", "key").alias("group"), "kept")
     keepers = repeated.groupBy("group").agg(F.min("kept").alias("kept"))

@@ -132,9 +132,27 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert left[1] == texts[1] and left[2] == "other words" and left[4] is None and left[5] == "" and left[6] == texts[6]
+    assert 3 not in left
     assert line_dedup.alike([1, 2, 3, 4, 5], [1, 2, 9, 4, 5]) and not line_dedup.alike([1, 2, 3, 4], [1, 2, 9, 4])
 
 
+def test_lines_with_changed_words_are_repeated_lines(spark):
+    """Every length up to 60 words, with as many words replaced, left out or added as still counts as alike, or one more."""
+    word = lambda: "".join(CHANCE.choices("bcdfghklmnprst", k=7))
+    texts, gone = {}, set()
+    for n in range(4, 61):
+        for kind in range(4):
+            line = [word() for _ in range(n)]
+            edits = n // 5 + (kind == 3)
+            places = [(i + 1) * n // (edits + 1) for i in range(edits)]
+            changed = [w for i, w in enumerate(line) for w in ([w] if i not in places else [[word()], [], [w, word()], [word()]][kind])]
+            texts |= {len(texts): " ".join(line), len(texts) + 1: " ".join(changed)}
+            if edits <= max(n, len(changed)) // 5:
+                gone.add(len(texts) - 1)
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id for r in left.collect()} == set(texts) - gone
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 90), f"s{i % 4}" if i % 9 else None) for i in range(3000)]
     mixed = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
