@@ -15,10 +15,8 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# A line is boilerplate if it is in at least this many different documents of its host ...
+# A line is boilerplate if it is in at least this many different documents of its host, however large the host is.
 MIN_DOCUMENTS = 10
-# ... and in more than this share of them.
-MAX_DOCUMENT_SHARE = 0.05
 # A document is depleted if less than this share of its characters is left without boilerplate.
 MIN_LEFT_SHARE = 0.2
 
@@ -79,23 +77,23 @@ def line_key(line: Column) -> Column:
     return let(F.lower(F.trim(line)), lambda x: F.when(x != "", F.xxhash64(x)))
 
 
+def host_key(source: Column) -> Column:
+    """A hash of the host; documents without a source have one in common."""
+    return F.xxhash64(source.cast("string"), source.isNull())
+
+
 def boilerplate(docs: DataFrame) -> DataFrame:
-    """``(source, lines)``: per host, the keys of the lines that too many of its documents share.
+    """``(host, content, lines)``: per host and text, the keys of its lines that many documents of the host share.
 
     Documents with the same text count once, so a page that was copied many times doesn't turn its own
-    lines into boilerplate. A host has at most its average number of lines divided by
-    ``MAX_DOCUMENT_SHARE`` such lines.
+    lines into boilerplate. Texts without such lines are left out.
     """
+    text = F.col("text").cast("string")
     texts = docs.where("text IS NOT NULL").select(
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64("text").alias("content"),
-        F.array_distinct(F.transform(F.split("text", "\n"), line_key)).alias("keys"),
-    )
-    sizes = texts.groupBy("source").agg(F.count_distinct("content").alias("documents"))
-    counts = texts.select("source", "content", F.explode("keys").alias("line")).where("line IS NOT NULL")
-    counts = counts.groupBy("source", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    over = counts.alias("c").join(sizes.alias("s"), F.expr("c.source <=> s.source")).where(F.col("n") > F.col("documents") * MAX_DOCUMENT_SHARE)
-    return saved(over.groupBy("c.source").agg(F.collect_list("line").alias("lines")), "boilerplate")
+        host_key(F.col("source")).alias("host"), F.xxhash64(text).alias("content"), F.explode(F.array_distinct(F.transform(F.split(text, "\n"), line_key))).alias("line")
+    ).where("line IS NOT NULL")
+    common = saved(texts.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "common_lines")
+    return saved(texts.join(common, ["host", "line"]).groupBy("host", "content").agg(F.collect_set("line").alias("lines")), "boilerplate")
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -111,11 +109,11 @@ def judged(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
-    common = boilerplate(docs).withColumnRenamed("source", "host")
+    keyed = rows.withColumns({"host": host_key(F.col("doc.source")), "content": F.xxhash64(text)})
     left = F.array_join(
         F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains(F.col("lines"), line_key(line)), F.lit(False))), "\n"
     )
-    found = rows.join(common, F.col("doc.source").cast("string").eqNullSafe(F.col("host")), "left").select(
+    found = keyed.join(boilerplate(docs), ["host", "content"], "left").select(
         "doc", base_measures(text).alias("measures"), F.when(F.col("lines").isNull(), text).otherwise(left).alias("text")
     )
     measures = F.col("measures")

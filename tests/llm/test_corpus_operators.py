@@ -125,6 +125,12 @@ def test_host_boilerplate_is_removed(spark):
     assert {r.doc_id for r in kept} == set(range(30)) and not any("rights" in r.text for r in kept)
 
 
+def test_boilerplate_of_large_hosts_is_removed(spark):
+    rows = [(i, ("All rights reserved\n" if i < 12 else "") + made_up(30), host) for host in ("host", None) for i in range(600)]
+    kept = quality_rules.passing_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(kept) == 1200 and not any("rights" in r.text for r in kept)
+
+
 def test_repeated_lines(spark):
     line = made_up(60)
     changed = line.replace(line.split()[30], "changed")
