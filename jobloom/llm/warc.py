@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -52,8 +51,11 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def page_records(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
-    """The records of one page: a revisit without payload, or a response in one or more segments."""
+def page_records(page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> Iterator[bytes]:
+    """The records of one row of pages: a revisit without payload, or a response in one or more segments.
+
+    ``page`` and ``refers_to`` are a page id and a row number, so rows that repeat a page id have records of their own.
+    """
     name = f"<{PAGE}{page}>"
     target = None if url is None else " ".join(url.split())
     fields = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{digest}"}
@@ -86,21 +88,26 @@ def write_archive(pages: DataFrame, path: str) -> None:
     writer puts the bytes down as they are, with the blank lines that end a record as its line separator.
     """
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
-    known = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    digests = saved(known.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size")), "digests")
+    known = pages.select(
+        F.col("page_id").cast("long"), F.monotonically_increasing_id().alias("row"), F.col("url").cast("string"), payload.alias("payload")
+    ).where("page_id IS NOT NULL").withColumn("digest", F.sha1("payload"))
+    digests = saved(known.select("page_id", "row", "digest", F.octet_length("payload").alias("size")), "digests")
     large = digests.where(F.col("size") >= REVISIT_BYTES)
-    holders = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = saved(large.join(holders, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    holders = large.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = saved(large.join(holders, "digest").where("page_id <> holder.page_id").select(
+        "page_id", "digest", F.concat_ws(":", "holder.page_id", "holder.row").alias("refers_to")
+    ).distinct(), "revisits")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                rows = zip(*(part[c].to_pylist() for c in ("page_id", "url", "payload", "refers_to")))
-                found = [r for page, url, body, refers in rows for r in page_records(page, url, body, hashlib.sha1(body).hexdigest(), refers, date)]
+                rows = zip(*(part[c].to_pylist() for c in ("page", "url", "payload", "digest", "refers_to")))
+                found = [r for page, url, body, digest, refers in rows for r in page_records(page, url, body, digest, refers, date)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
-    written = known.join(revisits, "page_id", "left").mapInArrow(records, "record binary")
+    named = known.join(revisits, ["page_id", "digest"], "left").withColumn("page", F.concat_ws(":", "page_id", "row"))
+    written = named.mapInArrow(records, "record binary")
     written.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
     ).text(path)
@@ -176,15 +183,15 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     path = job_dir(spark, "archive")
     write_archive(pages, path)
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.split_part(F.col(c), F.lit(":"), F.lit(3)).cast("long")
     read = saved(
         read_archive(spark, path).select(
-            page("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+            page("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
             F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
         ),
         "read_back",
     )
     responses = read.where("record_type = 'response'")
     held = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
-    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(held, "refers_to")
+    revisits = read.where("record_type = 'revisit'").drop("payload_bytes").join(held, ["refers_to", "payload_digest"])
     return responses.unionAll(revisits.select(responses.columns))

@@ -184,6 +184,14 @@ def test_archive_round_trip(spark):
         warc.dechunked(warc.chunked(b"x" * 5000)[:3000])
 
 
+def test_archive_of_repeated_pages(spark):
+    pages = [(1, "u", "a" * 90_000), (1, "u", "a" * 90_000), (1, "u", "b" * 90_000), (2, "u", "b" * 90_000), (2, "v", "c")]
+    found = warc.archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    want = [(page, len(text), digest(text), *(("revisit", 2) if (page, text[0]) == (1, "b") else ("response", None))) for page, _, text in pages]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
 def test_byte_model(docs):
     scores = {r.doc_id: r for r in context_tree.document_scores(docs).collect()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in scores}
