@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.storage import saved
 
-# Labelled documents that the classifiers are fitted on, and unlabelled ones that they label for each other. Both are
-# samples by a hash of the id with about this many rows at most; everything else is done for all documents.
+# Labelled documents that the classifiers are fitted on: a sample by a hash of the id with about this many rows at most.
+# Everything else is done for all documents.
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 8_000
 ROUNDS = 3
 CONFIDENT = 0.97
 WORD_FEATURES = 1 << 13
@@ -60,7 +59,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, words_score, metadata_score, quality, kept)`` per row of ``docs``.
 
     A labelled document is good if its ``quality`` is 1 and it isn't ``toxic``. In each round both classifiers label
-    the unlabelled sample, and what one is sure of joins the other's training rows. ``quality`` combines both, weighed
+    all unlabelled documents, and what one is sure of joins the other's training rows. ``quality`` combines both, weighed
     on labelled documents that neither was trained on; documents of 0.5 or more are kept.
 
     Missing texts and metadata are values like any other, repeated rows are scored alike, and other columns aren't
@@ -76,8 +75,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         none = F.lit(None).cast("double")
         return docs.select("doc_id", none.alias("words_score"), none.alias("metadata_score"), none.alias("quality"), F.lit(True).alias("kept"))
 
-    chosen = docs.where(_chance("doc_id") < UNLABELLED_ROWS / max(1, docs.count())).join(marked, "doc_id", "left_anti")
-    pool = saved(with_views(chosen), "unlabelled")
+    pool = saved(with_views(docs.join(marked, "doc_id", "left_anti")), "unlabelled")
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(100)) < CALIBRATION_PERCENT
     train = known.where(~calibrating)
     rows = {view: train for view in VIEWS}
@@ -88,8 +86,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             guessed = models[view].transform(guessed)
         for view, other in zip(VIEWS, reversed(VIEWS)):
             sure = guessed.where((_good(other) > CONFIDENT) | (_good(other) < 1 - CONFIDENT))
-            rows[view] = train.unionByName(sure.select("doc_id", *VIEWS, F.round(_good(other)).alias("label")))
-        rows = {view: saved(rows[view], f"training_{view}") for view in VIEWS}
+            rows[view] = train.select(view, "label").unionByName(sure.select(view, F.round(_good(other)).alias("label")))
     models = {view: _fitted(rows[view], view) for view in VIEWS}
 
     def scored(frame: DataFrame) -> DataFrame:

@@ -237,6 +237,16 @@ def test_quality_on_held_out_labels(spark):
     assert len(kept) == 401 and sum(kept[i] == bool(i % 2) for i in range(200, 400)) >= 195
 
 
+def test_all_unlabelled_documents_teach(spark, monkeypatch):
+    fitted, sizes = cotraining._fitted, []
+    monkeypatch.setattr(cotraining, "ROUNDS", 1)
+    monkeypatch.setattr(cotraining, "_fitted", lambda rows, view: (sizes.append(rows.count()), fitted(rows, view))[1])
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'buy $$ ###', 'a calm and plain line') AS text", "IF(id % 2 = 0, 's', 't') AS source", "'en' AS lang")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    cotraining.document_quality(docs, labels)
+    assert max(sizes) > 11_800
+
+
 def test_secrets_and_look_alikes(spark):
     """All keys here are hashes of small numbers, made up for the test."""
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
