@@ -14,6 +14,9 @@ from jobloom.llm.storage import saved
 # A run of at least 16 characters of keys, hashes and encoded bytes.
 CANDIDATE = r"[A-Za-z0-9+/_=.-]{16,}"
 SECRET_WORDS = r"(?i)(secret|token|passw|passwd|pwd|api.?key|access.?key|private|auth|credential|bearer)"
+# A name with such a word, a sign of assignment, and a value of at least 6 characters of any kind at the end.
+NAMED = SECRET_WORDS + r"[\w.\]-]*[\"'`\]]*\x20?(?:=>|[:=]+)"
+ASSIGNED = NAMED + r"\x20?[\"'`]?(\S{6,}?)[\"'`]?[,;)}\]]*$"
 HARMLESS_WORDS = r"(?i)(commit|sha|checksum|digest|uuid|guid|revision|example|order|card|phone|invoice|version|build)"
 TEST_PATHS = r"(?i)(test|spec|example|fixture|sample|mock|docs?)([/_.-]|$)"
 SETTINGS_PATHS = r"(?i)(\.env|\.ya?ml|\.json|\.ini|\.conf|\.toml|\.properties|config|settings)"
@@ -25,19 +28,30 @@ FEATURES = (
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """One row per token-like string with a digit in ``texts (id, path, text)``, with the words around it."""
+    """One row per possible secret in ``texts (id, path, text)``, with the words around it.
+
+    These are token-like strings with a digit, and whatever is assigned to a name like "password".
+    """
     words = F.split("text", r"[\x20\x09-\x0D]+")
-    listed = texts.where(F.col("text").rlike(CANDIDATE)).select("id", "path", words.alias("words"))
+    listed = texts.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(SECRET_WORDS)).select(
+        "id", "path", words.alias("words"), F.col("text").rlike(SECRET_WORDS).alias("named")
+    )
+    upto = lambda i: F.concat_ws(" ", *(F.get("words", i - back) for back in (2, 1, 0)))
     at = F.filter(
-        F.transform("words", lambda w, i: F.when(w.rlike(CANDIDATE) & w.rlike("[0-9]"), i)), lambda i: i.isNotNull()
+        F.transform("words", lambda w, i: F.when((w.rlike(CANDIDATE) & w.rlike("[0-9]")) | (F.col("named") & (F.length(w) >= 6) & upto(i).rlike(ASSIGNED)), i)), lambda i: i.isNotNull()
     )
     near = lambda a, b: F.array_join(F.array(*(F.coalesce(F.get("words", F.col("at") + i), F.lit("")) for i in range(a, b))), " ")
     found = listed.select("id", "path", "words", F.explode(at).alias("at"))
     word = F.get("words", F.col("at"))
+    runs = F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))
+    # A value that is part of a token-like string is found with it.
+    alone = (F.col("value") != "") & ~F.exists(runs, lambda run: run.rlike("[0-9]") & run.contains(F.col("value")))
+    strings = F.concat(F.transform(runs, lambda run: F.struct(run.alias("text"), run.rlike("[0-9]").alias("found"))), F.when(alone, F.array(F.struct(F.col("value").alias("text"), F.lit(True).alias("found")))).otherwise(F.array()))
     return (
-        found.select("id", "path", "at", word.alias("word"), near(-3, 0).alias("before"), near(1, 3).alias("after"))
-        .select("*", F.posexplode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("part", "candidate"))
-        .where(F.col("candidate").rlike("[0-9]"))
+        found.select("id", "path", "at", word.alias("word"), near(-3, 0).alias("before"), near(1, 3).alias("after"), F.regexp_extract(upto(F.col("at")), ASSIGNED, 2).alias("value"))
+        .select("id", "path", "at", "word", "before", "after", F.posexplode(strings).alias("part", "string"))
+        .where("string.found")
+        .select("id", "path", "at", "word", "before", "after", "part", F.col("string.text").alias("candidate"))
     )
 
 
@@ -84,7 +98,7 @@ def hidden(candidate: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every token-like string of ``docs (doc_id, source, text)`` with the chance that it is a secret.
+    """Every possible secret in ``docs (doc_id, source, text)``, as in ``candidates``, with the chance that it is a secret.
 
     Returns ``(doc_id, word_no, part, digest, hint, chance, is_secret)``: the whitespace-separated word, from 0, and the
     place within it, and the string's SHA-256 and first characters instead of the string itself. The document's

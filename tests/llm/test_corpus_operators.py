@@ -247,6 +247,13 @@ def test_all_unlabelled_documents_teach(spark, monkeypatch):
     assert max(sizes) > 11_800
 
 
+def test_short_passwords_are_candidates(spark):
+    """All passwords here are made up for the test."""
+    texts = ['password="Tr0ub4dor&3"', "then db_password: hunter#two, and", "secret = 'pa$$word!'", "the password is long", "total = 1234567"]
+    rows = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "id int, path string, text string")
+    assert {(r.id, r.candidate) for r in secrets.candidates(rows).collect()} == {(0, "Tr0ub4dor&3"), (1, "hunter#two"), (2, "pa$$word!")}
+
+
 def test_secrets_and_look_alikes(spark):
     """All keys here are hashes of small numbers, made up for the test."""
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
