@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from jobloom.operators.sizing import has_at_most
+from jobloom.session import job_dir
 
-# Inputs up to this many rows are numbered by one window task.
-SINGLE_TASK_MAX_ROWS = 1_000_000
+# ``monotonically_increasing_id`` holds the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
 
 
 def number_rows(df: DataFrame, order, name: str, start: int = 0) -> DataFrame:
-    """Add ``name``: the row's position in ``order`` counting from ``start``.
+    """Add ``name`` (bigint): the row's position in ``order`` counting from ``start``.
 
-    ``order`` must be a total order. A small input is numbered by one global
-    window; a larger one is range-partitioned by the sort and each partition
-    adds the row count of the partitions before it, so no task sees all rows.
+    ``order`` must be a total order. Rows are dealt by ranges of it, sorted and stored; each
+    range then adds the number of rows before it. Only these row counts, one for each range, meet in one task.
     """
-    if has_at_most(df, SINGLE_TASK_MAX_ROWS):
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) - 1 + start).cast("int"))
-    ordered = df.orderBy(*order)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + start,))
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    return df.sparkSession.createDataFrame(indexed, schema).withColumn(name, F.col(name).cast("int"))
+    spark = df.sparkSession
+    path = job_dir(spark, "numbered")
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg((F.max(place) + 1).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
+    )
+    return rows.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + place + start).drop("_range", "_place", "_before")

@@ -32,13 +32,15 @@ def keyword_index(searches: DataFrame) -> DataFrame:
         .groupBy("keyword")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return number_rows(counts, [F.col("rows").desc(), F.col("keyword").asc()], "keyword_index")
+    numbered = number_rows(counts, [F.col("rows").desc(), F.col("keyword").asc()], "keyword_index")
+    return numbered.withColumn("keyword_index", F.col("keyword_index").cast("int"))
 
 
 def user_index(searches: DataFrame) -> DataFrame:
     """Users numbered by their search rows, most active first, ties by user id."""
     counts = searches.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-    return number_rows(counts, [F.col("rows").desc(), F.col("user_id").asc()], "user_index")
+    numbered = number_rows(counts, [F.col("rows").desc(), F.col("user_id").asc()], "user_index")
+    return numbered.withColumn("user_index", F.col("user_index").cast("int"))
 
 
 def favorite_keyword(searches: DataFrame) -> DataFrame:
