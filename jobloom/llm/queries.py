@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import context_tree, cotraining, decontaminate, language, line_dedup, mixing, quality_rules, simhash, warc
+from jobloom.llm import context_tree, cotraining, decontaminate, language, line_dedup, mixing, quality_rules, resampling, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a byte model of the corpus and under single word counts."""
     return context_tree.document_scores(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn so that their words resemble those of the benchmark."""
+    drawn = resampling.resampled(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
