@@ -80,7 +80,8 @@ def test_resampling(spark):
     bucket = lambda f: zlib.crc32(f.encode()) % 10_000
     s = Counter(bucket(f) for t in texts for f in features(t)[1])
     t = Counter(bucket(f) for x in benchmark for f in features(x)[1])
-    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * (s.total() + 10_000) / ((s[b] + 1) * (t.total() + 10_000))))
+    s_all, t_all = s.total() + 10_000, t.total() + 10_000
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * s_all / ((s[b] + 1) * t_all)))
     want = {}
     for i, text in enumerate(texts):
         words, found = features(text)
