@@ -79,14 +79,18 @@ def _raised(nodes: pa.Table) -> pa.Table:
 
 
 def _lowered(nodes: pa.Table, tops: pa.Table) -> pa.Table:
-    """One block of nodes with their proofs, from the proof of the node above them."""
+    """One block of nodes with their proofs, from the proof of the node above them, and with that node's other columns."""
     nodes, proofs = nodes.sort_by("at"), {}
     if len(nodes):
         levels = levels_above(nodes["size"][0].as_py())
         received, _ = swept_up(nodes["digest"].to_pylist(), levels)
         proofs = swept_down(received, levels, tops["proof"][0].as_py())
-    kind = tops.schema.field("proof").type
-    return nodes.drop_columns(["block"]).append_column("proof", pa.array([proofs[i] for i in range(len(nodes))], kind))
+    nodes = nodes.drop_columns(["block"])
+    for column in tops.schema:
+        if column.name not in ("tree", "block"):
+            values = [proofs[i] for i in range(len(nodes))] if column.name == "proof" else tops[column.name].to_pylist()[:1] * len(nodes)
+            nodes = nodes.append_column(column, pa.array(values, column.type))
+    return nodes
 
 
 def _levels(nodes: DataFrame) -> list[DataFrame]:
@@ -100,14 +104,18 @@ def _levels(nodes: DataFrame) -> list[DataFrame]:
 
 
 def _with_proofs(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """The lowest of ``levels`` with a ``proof`` for each node, given ``tops (tree, proof)`` for the trees' top nodes."""
-    above = tops.select("tree", F.lit(0).cast("long").alias("block"), "proof")
+    """The lowest of ``levels`` with a ``proof`` for each node, given ``tops (tree, proof, …)`` for the trees' top nodes.
+
+    Every node also gets the other columns of its tree's top.
+    """
+    given = tops.drop("tree").columns
+    above = tops.select("tree", F.lit(0).cast("long").alias("block"), *given)
     for i, nodes in reversed(list(enumerate(levels[:-1] or levels))):
         blocks = nodes.withColumn("block", F.floor(F.col("at") / BLOCK)).groupBy("tree", "block")
-        schema = T.StructType([*nodes.schema, T.StructField("proof", PROOF)])
+        schema = T.StructType([*nodes.schema, *(tops.schema[c] for c in given)])
         proven = blocks.cogroup(above.groupBy("tree", "block")).applyInArrow(_lowered, schema)
         if i:
-            above = saved(proven.select("tree", F.col("at").alias("block"), "proof"), "proofs")
+            above = saved(proven.select("tree", F.col("at").alias("block"), *given), "proofs")
     return proven
 
 
@@ -152,10 +160,8 @@ def manifest(rows: DataFrame) -> DataFrame:
     )
     root = over[-1].select(F.col("digest").alias("root"))
     top = rows.sparkSession.createDataFrame([(None, [])], T.StructType([T.StructField("tree", T.StringType()), T.StructField("proof", PROOF)]))
-    tops = saved(_with_proofs(over, top).select(F.col("source").alias("tree"), F.col("digest").alias("subroot"), "proof"), "proofs")
-    proven = _with_proofs(levels, tops.select("tree", "proof"))
-    named = tops.select(F.col("tree").alias("source"), "subroot").join(F.broadcast(root))
-    return proven.join(named, F.col("tree").eqNullSafe(F.col("source"))).select("row.*", "subroot", "root", "proof")
+    tops = _with_proofs(over, top).join(F.broadcast(root)).select(F.col("source").alias("tree"), F.col("digest").alias("subroot"), "root", "proof")
+    return _with_proofs(levels, saved(tops, "proofs")).select("row.*", "subroot", "root", "proof")
 
 
 def proven_root(leaf: Column, proof: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import context_tree, cotraining, decontaminate, language, line_dedup, mixing, quality_rules, resampling, simhash, warc
+from jobloom.llm import context_tree, cotraining, decontaminate, language, line_dedup, minhash, mixing, quality_rules, resampling, simhash, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarter of the longer documents, drawn so that their words resemble those of the benchmark."""
     drawn = resampling.resampled(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct word pairs, and the smallest id among those that share most of them."""
+    found = minhash.near_duplicates(table(spark, data_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
