@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.llm import pigeonhole
 from jobloom.llm.bitmap import value_filter
 from jobloom.llm.graph import components
-from jobloom.llm.pigeonhole import dealt
 from jobloom.llm.storage import saved
 from jobloom.llm.words import SPACED, find_words, gram_hashes, lowered_bytes, mixed, text_blocks, word_hashes
 
@@ -30,6 +30,8 @@ PREFIX = COORDINATES - MATCHES + 1
 PARITY_BITS = 256
 # Values are ranked by how often their slot of a table of this size was seen.
 SLOTS = 1 << 16
+# The search for single partners ends once at most one in this many tried is similar.
+FEW = 4
 
 MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH_BYTES = 4 * COORDINATES + PARITY_BITS // 8
@@ -183,8 +185,19 @@ def _met(batches: Iterator[pa.RecordBatch], percent: int, first_only: bool) -> I
         yield pairs(held)
 
 
+def _parted(posted: DataFrame) -> DataFrame:
+    """Cut long lists into parts, one for each row. Other lists cut the same documents in other ways."""
+    sampled = posted.where(F.pmod(F.xxhash64("node", F.lit("sample")), F.lit(pigeonhole.SAMPLE)) == 0).groupBy("key").count()
+    parts = F.ceil(F.col("count") * pigeonhole.SAMPLE / pigeonhole.GROUP_ROWS)
+    long = saved(sampled.select("key", parts.alias("parts")).where("parts > 1"), "long_lists")
+    part = F.xxhash64("key", F.pmod(F.xxhash64("key", "node"), F.col("parts")))
+    return posted.join(long, "key", "left").withColumn("key", F.when(F.col("parts").isNull(), F.col("key")).otherwise(part))
+
+
 def _candidates(sets: DataFrame, counts: np.ndarray, percent: int, first_only: bool) -> DataFrame:
-    posted = dealt(_posted(sets, counts), "key", "node").select("key", "node", "label", "size", *POSTED)
+    """Pairs with different labels that may link: all of them, or one for each document that has any in its part of a list."""
+    posted = _posted(sets, counts)
+    posted = (_parted(posted) if first_only else pigeonhole.dealt(posted, "key", "node")).select("key", "node", "label", "size", *POSTED)
     met = posted.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(b, percent, first_only), "a long, b long")
     return met.groupBy("a").agg(F.min("b").alias("b")) if first_only else met.distinct()
 
@@ -231,8 +244,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``(doc_id, n_shingles, component_id)``, one row per input row. Words are separated by ASCII white space,
     and A-Z are lower-cased. Every link is confirmed on the full sets.
 
-    Candidates are searched twice. First each document is paired with one other, which joins most of every large group; then
-    all pairs between documents that are still apart are tried.
+    At first each document is tried with one partner at a time, which soon joins most of every large group. Then all
+    pairs are tried that are still apart.
 
     Null and blank texts have no shingles and link with nothing; a text of fewer words than a shingle has its whole
     sequence as one. Rows without a ``doc_id`` are left out; rows that repeat one each get the group of their own
@@ -247,12 +260,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     counts = _slot_counts(large)
     confirm = lambda pairs: _confirmed(pairs, sets, docs, shingle_words, percent)
 
-    near = saved(_candidates(large, counts, percent, first_only=True), "partners")
-    links = confirm(near)
-    groups = saved(components(links), "groups")
-    apart = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    labelled = large.drop("label").join(apart, "node").join(groups.withColumnRenamed("id", "node"), "node", "left")
-    rest = confirm(_candidates(labelled.withColumn("label", F.coalesce("component", "node")), counts, percent, first_only=False))
+    def labelled(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        joined = nodes.drop("label").join(groups.withColumnRenamed("id", "node"), "node", "left")
+        return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
+
+    apart, links = large, None
+    while True:
+        partners = saved(_candidates(apart, counts, percent, first_only=True), "partners")
+        new = confirm(partners)
+        links = new if links is None else saved(links.unionByName(new), "links")
+        groups = saved(components(links), "groups")
+        if new.count() * FEW <= partners.count():
+            break
+        apart = labelled(large.join(partners.select(F.col("a").alias("node")), "node"), groups)
+    rest = confirm(_candidates(labelled(large, groups), counts, percent, first_only=False))
     groups = components(links.unionByName(rest))
 
     named = sets.join(groups, F.col("node") == F.col("id"), "left").select("mark", "size", F.coalesce("component", "node").alias("component"))
