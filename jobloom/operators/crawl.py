@@ -17,9 +17,13 @@ DETAIL_LINK_CLASS = "title ellipsis font"
 ALLOWED_DOMAINS = ("jobsite.example",)
 
 # Any attribute-carrying <a ...> start tag, and any <li ...>text element.
-_A_TAG = r"""(?is)<a\s(?:[^>"']|"[^"]*"|'[^']*')*>"""
+_A_TAG = r"""(?is)<a\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Parts of a page whose markup isn't content.
 _NOT_MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+# An attribute's value: in double quotes, in single quotes or bare.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>]++)"""
+# Most page numbers made from one array.
+_BLOCK = 10_000
 _LI_ELEMENT = r"(?is)<li(\s[^>]*)?>([^<]*)"
 
 
@@ -30,7 +34,8 @@ def _after_first(text, marker: str) -> F.Column:
 
 def _attribute(tag, name: str) -> F.Column:
     """Value of attribute ``name`` in a start tag (double, single or unquoted); null if absent."""
-    pattern = rf"""(?is)\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    others = rf"""(?:[\s/]++(?!{name}[\s=])[^\s"'>=/]++(?:\s*+=\s*+{_VALUE})?+)*+"""
+    pattern = rf"""(?is)\A<[a-z]++{others}[\s/]++{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
     found = tag.rlike(pattern)
     value = F.concat(
         F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2), F.regexp_extract(tag, pattern, 3)
@@ -43,14 +48,18 @@ def page_site(url) -> F.Column:
     return F.regexp_extract(url, r"\A([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
 
 
+def listing_channel(url) -> F.Column:
+    """The letters after a URL's first ``type=``; null for pages that are no listings."""
+    return F.nullif(F.regexp_extract(_after_first(url, "type="), r"\A([a-z]+)", 1), F.lit(""))
+
+
 def tag_listing_pages(pages: DataFrame, *kept: str) -> DataFrame:
     """Each page's id, URL, channel (letters after the first ``type=``) and page number (after ``page=``), then ``kept``."""
-    channel = F.regexp_extract(_after_first(F.col("url"), "type="), r"\A([a-z]+)", 1)
     page_no = F.regexp_extract(_after_first(F.col("url"), "page="), r"\A([0-9]+)", 1)
     return pages.select(
         "page_id",
         "url",
-        F.when(channel != "", channel).alias("channel"),
+        listing_channel(F.col("url")).alias("channel"),
         F.when(page_no != "", page_no.try_cast("int")).alias("page_no"),
         *kept,
     )
@@ -61,17 +70,31 @@ def _good_listing_pages(pages: DataFrame) -> DataFrame:
     return tag_listing_pages(ok, "html").where(F.col("channel").isNotNull())
 
 
+def _without_dots(path) -> F.Column:
+    """``path`` with its ``.`` and ``..`` parts carried out."""
+    parts = F.split(path, "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    walked = F.aggregate(
+        F.slice(parts, 2, F.size(parts)), F.array(F.lit("")),
+        lambda done, part: F.when(part == ".", done).when(part == "..", up(done)).otherwise(F.concat(done, F.array(part))),
+    )
+    return F.concat(F.array_join(walked, "/"), F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise(""))
+
+
 def resolve_link(href, page_url) -> F.Column:
-    """Resolve ``href`` against the page URL: absolute stays, ``/x`` and ``//h/x`` get the
-    page's scheme or site, anything else is taken relative to the page's folder."""
+    """Resolve ``href`` against the URL of its page, as browsers do: full links stay, others take the missing parts from the page."""
     site = page_site(page_url)
     scheme = F.regexp_extract(page_url, r"\A([A-Za-z][A-Za-z0-9+.-]*):", 1)
-    folder = F.regexp_extract(page_url, r"\A([^?#]*/)", 1)
+    page_path = F.regexp_extract(page_url, r"\A[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
+    folder = F.concat(F.when(page_path.startswith("/"), "").otherwise("/"), F.regexp_extract(page_path, r"\A(.*/)", 1))
+    path, rest = (F.regexp_extract(href, r"(?s)\A([^?#]*)(.*)", i) for i in (1, 2))
     return (
         F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), href)
         .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-        .when(href.startswith("/"), F.concat(site, href))
-        .otherwise(F.concat(folder, href))
+        .when(href.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .when(href.startswith("?"), F.concat(site, page_path, href))
+        .when((href == "") | href.startswith("#"), F.concat(F.regexp_extract(page_url, r"\A([^#]*)", 1), href))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
     )
 
 
@@ -115,11 +138,12 @@ def expand_pagination(pages: DataFrame, last_item: int = 6) -> DataFrame:
     """
     first = _good_listing_pages(pages).where(F.col("page_no") == 1)
     with_n = first.select(
-        "page_id", "url", "channel", _nth_number_item(F.col("html"), last_item).alias("last_page")
+        "page_id", "url", "channel", _nth_number_item(F.regexp_replace("html", _NOT_MARKUP, " "), last_item).alias("last_page")
     ).where(F.col("last_page") >= 2)
-    expanded = with_n.select(
-        "page_id", "url", "channel", F.explode(F.sequence(F.lit(2), F.col("last_page"))).alias("page_no")
-    )
+    # Blocks of numbers first: a page may claim any number of pages.
+    blocks = with_n.withColumn("begin", F.explode(F.sequence(F.lit(2).cast("long"), F.col("last_page").cast("long"), F.lit(_BLOCK).cast("long"))))
+    numbers = F.sequence("begin", F.least(F.col("begin") + _BLOCK - 1, F.col("last_page")))
+    expanded = blocks.select("page_id", "url", "channel", F.explode(numbers).alias("page_no"))
     base = F.regexp_extract(F.col("url"), r"\A([^?#]*)", 1)
     return expanded.select(
         "page_id",
@@ -179,8 +203,8 @@ def crawl_fetch_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_pages(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
-    """Replace web-font character references and ``&nbsp;`` in good pages.
+def decoded(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
+    """``pages (page_id, url, html)`` with web-font character references and ``&nbsp;`` replaced.
 
     Each entity (such as ``&#xe0a1``, matched without a semicolon) becomes its
     character, longer entities first, then every ``&nbsp;`` becomes a space. The
@@ -191,10 +215,13 @@ def decode_pages(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
         F.sort_array(
             F.collect_list(F.struct((-F.length("entity")).alias("order"), "entity", "replacement"))
         ).alias("entries")
-    ).withColumn("_map", F.lit(1))
-    good = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).withColumn("_map", F.lit(1))
-    with_map = good.join(F.broadcast(entries), "_map", "inner")
-    decoded = F.aggregate(
+    )
+    html = F.aggregate(
         F.col("entries"), F.col("html"), lambda acc, e: F.replace(acc, e["entity"], e["replacement"])
     )
-    return with_map.select("page_id", "url", F.replace(decoded, F.lit("&nbsp;"), F.lit(" ")).alias("html"))
+    return pages.join(F.broadcast(entries)).select("page_id", "url", F.replace(html, F.lit("&nbsp;"), F.lit(" ")).alias("html"))
+
+
+def decode_pages(pages: DataFrame, glyphs: DataFrame) -> DataFrame:
+    """The successfully fetched pages, decoded."""
+    return decoded(pages.where((F.col("status") == 200) & F.col("html").isNotNull()), glyphs)

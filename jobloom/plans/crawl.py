@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import crawl as cr
+from jobloom.operators.pages import changed_fields, clean_postings, extract_postings, page_fields
 from jobloom.plans import inputs
+from jobloom.session import job_dir
+from jobloom.sources.postings import write_postings_csv
 
 
 def tag_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +40,13 @@ def crawl_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_postings_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole crawl job: detail pages and the glyph map to the cleaned posting table, written as CSV."""
-    from jobloom.operators.pages import clean_postings, extract_postings
-    from jobloom.session import job_dir
-    from jobloom.sources.postings import write_postings_csv
-
-    pages = inputs.job_pages(spark, data_dir)
-    postings = clean_postings(extract_postings(pages, inputs.glyph_map(spark, data_dir))).persist()
+    postings = clean_postings(extract_postings(inputs.job_pages(spark, data_dir), inputs.glyph_map(spark, data_dir))).persist()
     write_postings_csv(postings, job_dir(spark, "extracted_postings"))
     return postings
+
+
+def page_extraction_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the archived detail pages again and list where they differ from the stored postings."""
+    archive = inputs.posting_pages(spark, data_dir)
+    found = page_fields(archive, inputs.glyph_map(spark, data_dir)).join(archive.select("page_id", "crawled_at"), "page_id")
+    return changed_fields(found, inputs.stored_postings(spark, data_dir))

@@ -60,5 +60,10 @@ def job_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "job_pages")
 
 
+def posting_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived detail pages of stored postings."""
+    return read_input(spark, data_dir, "posting_pages")
+
+
 def glyph_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "glyph_map")
