@@ -4,6 +4,7 @@ and matching jobs to a user's keyword by title edit distance."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -172,6 +173,56 @@ def recommend_keywords(fitted: KeywordModel) -> DataFrame:
     )
 
 
+def new_keywords(fitted: KeywordModel, n: int) -> DataFrame:
+    """Each user's ``n`` keywords of highest predicted rating that they haven't searched: ``(user_id, keyword, rank)``.
+
+    Users are asked for as many more as they have keywords, to the next power of two, so that a
+    user with very many doesn't lengthen the lists of all.
+    """
+    owned = fitted.ratings.select("user_index", "keyword_index").distinct()
+    spare = owned.groupBy("user_index").agg(F.pow(2, F.ceil(F.log2(F.count("*")))).cast("int").alias("spare"))
+    offers = []
+    for (extra,) in spare.select("spare").distinct().collect():
+        top = fitted.model.recommendForUserSubset(spare.where(F.col("spare") == extra), n + extra)
+        offers.append(top.select("user_index", F.posexplode("recommendations").alias("place", "offer")))
+    if not offers:
+        return fitted.users.limit(0).select("user_id", F.lit("").alias("keyword"), F.lit(0).alias("rank"))
+    unseen = reduce(DataFrame.unionByName, offers).select("user_index", "place", "offer.keyword_index").join(
+        owned, ["user_index", "keyword_index"], "left_anti"
+    )
+    rank = F.row_number().over(Window.partitionBy("user_index").orderBy("place"))
+    first = unseen.withColumn("rank", rank).where(F.col("rank") <= n)
+    return first.join(fitted.users, "user_index").join(fitted.keywords, "keyword_index").select("user_id", "keyword", "rank")
+
+
+def recommender_backtest(searches: DataFrame, n: int = 5) -> DataFrame:
+    """How often ``n`` offered keywords hold one that was hidden from the recommender: ``(method, users, hits, hit_rate)``.
+
+    Of each user with two or more keywords, the one of the newest row is hidden. ``model`` is the factor model fitted on the
+    other rows; ``popular`` offers the keywords with the most rows, ties by keyword. Neither offers what a user still has.
+    """
+    rows = usable_searches(searches)
+    hidden = rows.groupBy("user_id").agg(F.max_by("keyword", "demand_id").alias("hidden"), F.min("keyword").alias("least"), F.max("keyword").alias("most"))
+    hidden = hidden.where("least <> most").select("user_id", "hidden")
+    training = rows.join(hidden, "user_id", "left").where("hidden IS NULL OR keyword <> hidden").drop("hidden")
+
+    # The hidden keyword is offered if fewer than n keywords that the user lacks come before it.
+    order = keyword_index(training).select("keyword", F.col("keyword_index").alias("place"))
+    wanted = hidden.join(order, hidden["hidden"] == order["keyword"]).select("user_id", F.col("place").alias("hidden_place"))
+    owned = training.select("user_id", "keyword").distinct().join(order, "keyword").select("user_id", "place")
+    before = wanted.join(owned, "user_id").groupBy("user_id", "hidden_place").agg(F.count_if(F.col("place") < F.col("hidden_place")).alias("owned"))
+    popular = before.where(F.col("hidden_place") - F.col("owned") < n).select("user_id")
+
+    trained = training.limit(1).count() > 0
+    offered = new_keywords(fit_keyword_model(training), n) if trained else hidden.limit(0).withColumnRenamed("hidden", "keyword")
+    model = hidden.join(offered, (hidden["user_id"] == offered["user_id"]) & (F.col("hidden") == F.col("keyword"))).select(hidden["user_id"])
+
+    users = hidden.agg(F.count("*").alias("users"))
+    counted = lambda method, found: found.agg(F.lit(method).alias("method"), F.count("*").alias("hits"))
+    both = counted("model", model).unionByName(counted("popular", popular)).join(F.broadcast(users))
+    return both.select("method", "users", "hits", F.try_divide(F.col("hits"), F.col("users")).alias("hit_rate"))
+
+
 def recommend_jobs(user_keywords: DataFrame, jobs: DataFrame, n: int = 5) -> DataFrame:
     """The recommendation table: ``n`` jobs per user nearest their keyword, not yet visited."""
     matched = match_jobs(user_keywords, jobs, n)

@@ -1,29 +1,25 @@
 """Keyword-to-title matching: nearest titles by edit distance, and substring hits.
 
-Both compare every keyword with every title, but neither emits the pairs:
-each task scores its own titles against the keyword list and keeps only what
-can reach the result (its local top ``n`` per keyword, or the actual substring
-hits), so the shuffle carries a few rows per keyword and task. The keyword list
-is size-checked before it is shipped to the tasks; a longer list is processed in
-chunks of that size, one pass over the titles per chunk.
+Keywords and titles are cut into blocks by a hash, and every two blocks meet in a task. It keeps only what can
+reach the result (its best ``n`` titles per keyword, or the actual substring hits), so the shuffle carries a few
+rows per keyword and block. No list of keywords or titles passes through the driver.
 """
 
 from __future__ import annotations
 
 import sys
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.ranking import number_rows
-from jobloom.operators.sizing import has_at_most
 from jobloom.operators.tasks import ship_by_value
 
-# Most keywords shipped to the tasks in one pass over the titles.
-KEYWORD_CHUNK = 20_000
+# Most keywords and texts, on average, in a block.
+KEYWORD_BLOCK = 20_000
+TEXT_BLOCK = 50_000
 
 # The task functions below are sent to the Python workers by value, so the
 # workers need no installed copy of this package.
@@ -62,39 +58,46 @@ def levenshtein_many(word: str, matrix: np.ndarray, lengths: np.ndarray) -> np.n
     return prev[np.arange(n), lengths]
 
 
-def _chunks(keywords: DataFrame, column: str):
-    """The distinct keywords as size-checked Python lists."""
-    if has_at_most(keywords, KEYWORD_CHUNK):
-        yield sorted(r[0] for r in keywords.select(column).collect())
-        return
-    numbered = number_rows(keywords.select(column), [F.col(column)], "_pos").withColumn(
-        "_chunk", F.floor(F.col("_pos") / KEYWORD_CHUNK)
-    )
-    for (chunk,) in numbered.select("_chunk").distinct().orderBy("_chunk").collect():
-        yield sorted(r[0] for r in numbered.where(F.col("_chunk") == chunk).select(column).collect())
-
-
-def _local_nearest(words: list[str], n: int):
-    def run(batches):
-        best: dict[str, list[tuple[int, str]]] = {w: [] for w in words}
-        for pdf in batches:
-            titles = pdf["title"].tolist()
-            if not titles:
-                continue
-            matrix, lengths = code_point_matrix(titles)
-            for w in words:
-                dist = levenshtein_many(w, matrix, lengths)
-                if len(titles) > n:
-                    cut = np.partition(dist, n - 1)[n - 1]
-                    idx = np.nonzero(dist <= cut)[0]
-                else:
-                    idx = np.arange(len(titles))
-                merged = best[w] + [(int(dist[i]), titles[i]) for i in idx]
-                best[w] = sorted(merged)[:n]
-        rows = [(w, t, d) for w, pairs in best.items() for d, t in pairs]
-        yield pd.DataFrame(rows, columns=["keyword", "job_name", "distance"])
-
-    return run
+def in_blocks(keywords: DataFrame, texts: DataFrame, task: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``task`` finds for every block of distinct ``keywords (keyword)`` with every block of ``texts``."""
+    blocks = lambda df, size: max(1, -(-df.count() // size))
+    n_words, n_texts = blocks(keywords, KEYWORD_BLOCK), blocks(texts, TEXT_BLOCK)
+    own = lambda df, n: F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = keywords.withColumn("word_block", own(keywords, n_words)).withColumn("text_block", every(n_texts))
+    right = texts.withColumn("text_block", own(texts, n_texts)).withColumn("word_block", every(n_words))
+    meet = ["word_block", "text_block"]
+    return left.groupBy(*meet).cogroup(right.groupBy(*meet)).applyInPandas(task, schema)
+
+
+def character_masks(texts: list[str]) -> np.ndarray:
+    """A bit for each character of a text, by its remainder of 64."""
+    return np.array([sum({1 << (ord(c) & 63) for c in t}) for t in texts], np.uint64)
+
+
+def least_distances(word: str, masks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Bounds that no edit distance from ``word`` falls below: each edit mends one length and one missing character."""
+    mask = character_masks([word])[0]
+    missing, extra = np.bitwise_count(mask & ~masks), np.bitwise_count(masks & ~mask)
+    return np.maximum(np.maximum(missing, extra).astype(np.int64), np.abs(lengths - len(word)))
+
+
+def nearest_in(word: str, titles: list[str], matrix: np.ndarray, lengths: np.ndarray, masks: np.ndarray, n: int) -> tuple[list[tuple[int, str]], int]:
+    """The ``n`` nearest titles as ``(distance, title)``, ties by title, and how many titles were compared in full.
+
+    The titles with the lowest bounds are compared first. Of the others, those can't be among the nearest whose bound lies above
+    the n-th distance found.
+    """
+    bounds = least_distances(word, masks, lengths)
+    first = np.flatnonzero(bounds <= np.partition(bounds, n - 1)[n - 1]) if len(titles) > n else np.arange(len(titles))
+    found = levenshtein_many(word, matrix[first, : lengths[first].max()], lengths[first])
+    worst = np.partition(found, n - 1)[n - 1] if len(first) >= n else np.inf
+    rest = np.flatnonzero((bounds > bounds[first].max()) & (bounds <= worst))
+    if len(rest):
+        found = np.concatenate([found, levenshtein_many(word, matrix[rest, : lengths[rest].max()], lengths[rest])])
+    places = np.concatenate([first, rest])
+    cut = np.partition(found, n - 1)[n - 1] if len(found) > n else np.inf
+    return sorted((int(found[i]), titles[places[i]]) for i in np.flatnonzero(found <= cut))[:n], len(places)
 
 
 def nearest_titles(keywords: DataFrame, titles: DataFrame, n: int = 5) -> DataFrame:
@@ -105,57 +108,45 @@ def nearest_titles(keywords: DataFrame, titles: DataFrame, n: int = 5) -> DataFr
     case-sensitive; there is no distance limit, so every keyword gets
     ``min(n, titles)`` rows, ranked 1 to ``n``.
     """
+
+    def nearest(words: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        names, rows = block["title"].tolist(), []
+        if names:
+            matrix, lengths = code_point_matrix(names)
+            masks = character_masks(names)
+            for word in words["keyword"]:
+                rows += [(word, title, d) for d, title in nearest_in(word, names, matrix, lengths, masks, n)[0]]
+        return pd.DataFrame(rows, columns=["keyword", "job_name", "distance"])
+
     words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
     distinct_titles = titles.select(F.col("job_name").alias("title")).where(F.col("title").isNotNull()).distinct()
-    schema = "keyword string, job_name string, distance int"
-    parts = [
-        distinct_titles.mapInPandas(_local_nearest(chunk, n), schema)
-        for chunk in _chunks(words, "keyword")
-        if chunk
-    ]
-    if not parts:
-        return keywords.sparkSession.createDataFrame([], schema + ", rank int")
-    local = reduce(DataFrame.unionByName, parts)
+    local = in_blocks(words, distinct_titles, nearest, "keyword string, job_name string, distance int")
     w = Window.partitionBy("keyword").orderBy("distance", "job_name")
-    ranked = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("keyword", "job_name", "distance", F.col("rank").cast("int"))
+    return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def substring_hits(keywords: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct (keyword, key) pairs where the keyword occurs in the text of that key.
 
+    ``keywords`` has ``keyword``; ``texts`` has ``key`` and ``text``. Matching is
+    exact and case-sensitive (fold both sides first). Each distinct text is searched once for every block of keywords.
+    """
 
-def _local_hits(words: list[str]):
-    def run(batches):
+    def hits(words: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        wanted = words["keyword"].tolist()
         try:
             import ahocorasick
-        except ImportError:
-            ahocorasick = None
-        automaton = None
-        if ahocorasick is not None and words:
+
             automaton = ahocorasick.Automaton()
-            for w in words:
+            for w in wanted:
                 automaton.add_word(w, w)
             automaton.make_automaton()
-        for pdf in batches:
-            rows = []
-            for key, text in zip(pdf["key"].tolist(), pdf["text"].tolist()):
-                if automaton is not None:
-                    found = {w for _, w in automaton.iter(text)}
-                else:
-                    found = {w for w in words if w in text}
-                rows.extend((w, key) for w in found)
-            yield pd.DataFrame(rows, columns=["keyword", "key"])
-
-    return run
-
-
-def substring_hits(keywords: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct (keyword, key) pairs where the keyword occurs in the text of that key.
+            search = (lambda text: {w for _, w in automaton.iter(text)}) if wanted else (lambda text: set())
+        except ImportError:
+            search = lambda text: {w for w in wanted if w in text}
+        rows = [(w, text) for text in block["text"] for w in search(text)]
+        return pd.DataFrame(rows, columns=["keyword", "text"])
 
-    ``keywords`` has ``keyword``; ``texts`` has ``key`` and ``text``. Matching is
-    exact and case-sensitive (fold both sides first); each task runs one
-    Aho-Corasick automaton over its texts and emits only real hits.
-    """
     words = keywords.select("keyword").where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct()
     rows = texts.select("key", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    parts = [rows.mapInPandas(_local_hits(chunk), "keyword string, key string") for chunk in _chunks(words, "keyword") if chunk]
-    if not parts:
-        return keywords.sparkSession.createDataFrame([], "keyword string, key string")
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return in_blocks(words, rows.select("text").distinct(), hits, "keyword string, text string").join(rows, "text").select("keyword", "key").distinct()

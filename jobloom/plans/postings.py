@@ -1,10 +1,15 @@
 """Jobs over the raw posting table: validation, analyst views and upsert views."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.operators import analytics as an
 from jobloom.operators import quality as qa
 from jobloom.plans import inputs
+from jobloom.sources.sinks import merge_table, save_table
+
+# The newest version of every posting.
+LATEST_TABLE = "tb_latest_posting"
 
 
 def profile_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +47,11 @@ def new_postings_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest crawled version of every posting URL."""
-    return an.latest_postings(inputs.raw_postings(spark, data_dir))
+    """The newest crawled version of every posting URL: a stored table into which the last crawl is merged."""
+    raw = inputs.raw_postings(spark, data_dir)
+    last = F.lit(raw.agg(F.max("crawled_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    save_table(an.latest_postings(raw.where(F.col("crawled_at") < last)), LATEST_TABLE)
+    return merge_table(raw.where(F.col("crawled_at") >= last), LATEST_TABLE, an.merge_latest)
 
 
 def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:

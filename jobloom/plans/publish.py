@@ -3,23 +3,39 @@ TSV exports and merging a new crawl into a stored warehouse."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import reports as rp
 from jobloom.operators.merge import warehouse_additions
 from jobloom.operators.normalize import normalize_postings
+from jobloom.operators.pages import extract_postings
 from jobloom.operators.titles import label_job_types
 from jobloom.operators.warehouse import Warehouse, build_base_tables
 from jobloom.plans import inputs
 from jobloom.session import job_dir, shared_dir
+from jobloom.sources.postings import load_raw_postings
 from jobloom.sources.sinks import export_tsv, save_table
+from jobloom.sources.versions import current_folder
 
 # Stored names of the three base tables.
 COMPANY_TABLE = "tb_company_info"
 JOB_TABLE = "tb_job_info"
 SALARY_TABLE = "tb_job_salary"
 
+# The postings of the last finished crawl, one for each URL.
+CRAWL_TABLE = "tb_crawled_posting"
+
+# The column that names the rows of a report, and the one that counts, where there are such.
+REPORT_ITEMS = {
+    "multi_branch_companies": "company_name", "top_industries": "industry_type", "companies_by_city": "city",
+    "multi_job_companies": "company_name", "top_job_titles": "job_name", "top_job_cities": "location",
+    "top_salary_bands": "salary", "postings_by_month": "month_id",
+}
+REPORT_COUNTS = {"company_count": "total_count", "top_industries": "count", "companies_by_city": "com_count"}
+
 # Each report with the name of the table it is stored under.
 REPORT_TABLES = {
     "company_count": "rs_ci_1",
@@ -71,9 +87,9 @@ def report_frames(tables: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Full refresh of the three stored base tables; jobs get their title clusters."""
-    normalized = inputs.normalized_postings(spark, data_dir).persist()
+def refresh_warehouse(normalized: DataFrame) -> Warehouse:
+    """Replace the three stored base tables by those of ``normalized`` postings; jobs get their title clusters."""
+    normalized = normalized.persist()
     try:
         tables = build_base_tables(normalized)
         companies = save_table(tables.companies, COMPANY_TABLE)
@@ -87,7 +103,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh companies, jobs (with title clusters) and salaries; return the jobs table."""
-    return refresh_warehouse(spark, data_dir).jobs
+    return refresh_warehouse(inputs.normalized_postings(spark, data_dir)).jobs
 
 
 def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -116,7 +132,7 @@ def materialize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, frame in report_frames(tables).items():
         table = REPORT_TABLES[name]
         stored = save_table(frame, table)
-        out.append((name, table, f"{shared_dir(spark)}/tables/{table}", stored.count()))
+        out.append((name, table, current_folder(spark, table), stored.count()))
     return _summary(spark, out)
 
 
@@ -137,7 +153,7 @@ def report_schema(spark: SparkSession, data_dir: str, table: str):
 def export_warehouse_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the base tables and the reports as TSV folders, replacing earlier exports."""
     root = f"{shared_dir(spark)}/exports"
-    tables = refresh_warehouse(spark, data_dir)
+    tables = refresh_warehouse(inputs.normalized_postings(spark, data_dir))
     out = []
     for table, frame in export_frames(tables).items():
         path = f"{root}/{table}"
@@ -178,3 +194,19 @@ def merge_crawl_into_warehouse(spark: SparkSession, data_dir: str, cutoff: str =
         current = append_additions(warehouse_additions(current, after), "merge_")
     after.unpersist()
     return current.jobs
+
+
+def crawl_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the pages of a finished crawl to the stored reports: postings, warehouse and reports are replaced in turn.
+
+    Returns the rows of all eleven reports, each with what it names and counts.
+    """
+    found = extract_postings(inputs.job_pages(spark, data_dir), inputs.glyph_map(spark, data_dir)).where("linked")
+    postings = save_table(load_raw_postings(found), CRAWL_TABLE)
+    tables = refresh_warehouse(normalize_postings(postings, inputs.cities(spark, data_dir)))
+    rows = []
+    for name, frame in report_frames(tables).items():
+        stored = save_table(frame, REPORT_TABLES[name])
+        item = F.col(REPORT_ITEMS[name]).cast("string") if name in REPORT_ITEMS else F.lit(None).cast("string")
+        rows.append(stored.select(F.lit(name).alias("report"), item.alias("item"), F.col(REPORT_COUNTS.get(name, "counts")).cast("long").alias("counts")))
+    return reduce(DataFrame.unionByName, rows)

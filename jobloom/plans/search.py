@@ -38,3 +38,8 @@ def keyword_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.recommend_keywords(rc.fit_keyword_model(inputs.search_counts(spark, data_dir)))
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword recommender on searches hidden from it, beside offering everyone the most used keywords."""
+    return rc.recommender_backtest(inputs.search_counts(spark, data_dir))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobloom.session import table_dir
+from jobloom.sources.versions import current_folder, next_folder, stored_table
 
 # Marker for null fields in exported TSV.
 TSV_NULL = "\\N"
@@ -18,16 +20,27 @@ TSV_ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as Parquet table ``name`` in the shared folder and register it.
 
-    ``overwrite`` replaces the table, ``append`` adds rows. The table is
-    registered in the session catalog and returned as read back from storage,
-    so later steps start from the written files rather than recomputing.
+    ``overwrite`` writes a new version and then switches to it, so the old one can be read until the new one is complete, and
+    ``df`` may come from it. ``append`` adds rows to the current version. The result is read back from
+    storage, so later steps start from the written files rather than recomputing.
     """
     spark = df.sparkSession
-    path = table_dir(spark, name)
-    df.write.mode(mode).parquet(path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{name}`")
-    return spark.read.parquet(path)
+    path = (current_folder(spark, name) if mode == "append" else None) or next_folder(spark, name)
+    df.write.mode("append" if mode == "append" else "errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE `{name}`")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+    return stored
+
+
+def merge_table(rows: DataFrame, name: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store ``merge(current, rows)`` as the next version of table ``name``; with no table yet, ``rows`` meet none."""
+    current = stored_table(rows.sparkSession, name)
+    return save_table(merge(rows.limit(0) if current is None else current, rows), name)
 
 
 def export_tsv(df: DataFrame, path: str) -> None:

@@ -9,13 +9,13 @@ from jobloom.functions.dates import parse_posting_time
 from jobloom.operators import analytics as an
 from jobloom.operators import crawl as cr
 from jobloom.operators.merge import warehouse_additions
-from jobloom.operators.page_fields import parse_tree
 from jobloom.operators.quality import profile_columns
 from jobloom.operators.warehouse import Warehouse, build_base_tables
-from jobloom.plans import inputs, publish, reports
+from jobloom.plans import inputs, postings, publish, reports
 from jobloom.schema import RAW_POSTING_COLUMNS
-from jobloom.session import job_dir, table_dir
-from jobloom.sources.sinks import export_tsv, read_tsv, save_table
+from jobloom.session import job_dir
+from jobloom.sources.sinks import export_tsv, merge_table, read_tsv, save_table
+from jobloom.sources.versions import append_run, stored_table
 from jobloom.streaming import dedup
 
 
@@ -26,14 +26,14 @@ def rows(df):
 def test_job_labels_survive_a_report_run(spark, sf0001):
     labelled = rows(publish.build_warehouse(spark, sf0001).select("job_id", "job_type"))
     assert publish.materialize_reports(spark, sf0001).count() == 11
-    stored = spark.read.parquet(table_dir(spark, publish.JOB_TABLE))
+    stored = stored_table(spark, publish.JOB_TABLE)
     assert rows(stored.select("job_id", "job_type")) == labelled
     assert {r[0] for r in stored.select("job_type").distinct().collect()} <= set("01234")
 
 
 def test_report_is_stored_as_returned(spark, sf0001):
     report = reports.top_job_cities(spark, sf0001)
-    assert rows(report) == rows(spark.read.parquet(table_dir(spark, publish.REPORT_TABLES["top_job_cities"])))
+    assert rows(report) == rows(stored_table(spark, publish.REPORT_TABLES["top_job_cities"]))
 
 
 def test_tsv_keeps_tabs_and_line_breaks(spark):
@@ -76,9 +76,39 @@ def test_late_crawl_appears_in_full(spark):
     assert sorted(found) == [("a", 1), ("a", 12), ("b", 1), ("c", 12)]
 
 
-def test_page_with_thousands_of_unclosed_paragraphs():
-    tree = parse_tree("<div>" + "<p>x" * 5000 + "<b>" * 5000 + "end")
-    assert sum(e.tag == "p" for e in tree.walk()) == 5000
+def test_stopped_overwrite_leaves_the_table(spark):
+    save_table(spark.range(3), "stopped_table")
+    with pytest.raises(Exception, match="stopped here"):
+        save_table(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped here"))).otherwise(F.col("id")).alias("id")), "stopped_table")
+    assert stored_table(spark, "stopped_table").count() == spark.table("stopped_table").count() == 3
+    before = stored_table(spark, "stopped_table")
+    save_table(before.selectExpr("id", "'x' AS name"), "stopped_table")
+    assert before.columns == ["id"] and spark.table("stopped_table").columns == ["id", "name"]
+
+
+def test_merging_a_crawl_twice_changes_nothing(spark, sf0001):
+    raw = inputs.raw_postings(spark, sf0001)
+    merge_table(raw.where("crawled_at >= '2020-07-01'"), "merged_postings", an.merge_latest)
+    for _ in range(2):
+        merged = merge_table(raw.where("crawled_at < '2020-07-01'"), "merged_postings", an.merge_latest)
+        assert rows(merged) == rows(an.latest_postings(raw))
+    assert rows(postings.latest_postings(spark, sf0001)) == rows(merged)
+
+
+def test_repeated_runs_are_stored_once(spark):
+    calls = []
+    run = lambda: (calls.append(1), spark.range(4))[1]
+    assert [append_run(spark, "runs", r, run).count() for r in ("a", "b", "a")] == [4, 4, 4] and len(calls) == 2
+
+
+def test_crawl_to_reports(spark, sf0001):
+    first, again = (rows(publish.crawl_to_reports(spark, sf0001)) for _ in range(2))
+    found = publish.crawl_to_reports(spark, sf0001).groupBy("report").agg(F.sum("counts").alias("n")).collect()
+    totals = {r.report: r.n for r in found}
+    links = cr.filter_links(cr.extract_detail_links(inputs.job_pages(spark, sf0001)))
+    good = inputs.job_pages(spark, sf0001).where("status = 200 AND html IS NOT NULL").select("url").distinct()
+    assert first == again and stored_table(spark, publish.CRAWL_TABLE).count() == links.join(good, links["link"] == good["url"]).count()
+    assert totals["company_count"] == totals["companies_by_city"] and totals["job_count"] >= totals["top_job_cities"]
 
 
 def test_links_in_odd_markup(spark):
