@@ -213,9 +213,9 @@ def recommender_backtest(searches: DataFrame, n: int = 5) -> DataFrame:
     before = wanted.join(owned, "user_id").groupBy("user_id", "hidden_place").agg(F.count_if(F.col("place") < F.col("hidden_place")).alias("owned"))
     popular = before.where(F.col("hidden_place") - F.col("owned") < n).select("user_id")
 
-    trained = training.limit(1).count() > 0
-    offered = new_keywords(fit_keyword_model(training), n) if trained else hidden.limit(0).withColumnRenamed("hidden", "keyword")
-    model = hidden.join(offered, (hidden["user_id"] == offered["user_id"]) & (F.col("hidden") == F.col("keyword"))).select(hidden["user_id"])
+    sought = hidden.withColumnRenamed("hidden", "keyword")
+    offered = new_keywords(fit_keyword_model(training), n) if training.limit(1).count() else sought.limit(0)
+    model = sought.join(offered.select("user_id", "keyword"), ["user_id", "keyword"])
 
     users = hidden.agg(F.count("*").alias("users"))
     counted = lambda method, found: found.agg(F.lit(method).alias("method"), F.count("*").alias("hits"))
