@@ -33,10 +33,14 @@ SLOTS = 1 << 16
 # The search for single partners ends once at most one in this many tried is similar.
 FEW = 4
 
+ROW = ["node", "label", "size", "place"]
+
 MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH_BYTES = 4 * COORDINATES + PARITY_BITS // 8
-# What is posted of a sketch: a byte of each coordinate and the parity bits, in 64-bit words.
-POSTED = [f"part{i}" for i in range((COORDINATES + PARITY_BITS // 8) // 8)]
+# What is posted of a sketch, in 64-bit words: the lowest bytes of all coordinates, then the next ones, and the parity bits.
+VALUE_BYTES = 3
+VALUE_WORDS = COORDINATES // 8
+POSTED = [f"part{i}" for i in range(VALUE_BYTES * VALUE_WORDS + PARITY_BITS // 64)]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +107,8 @@ def _read(sketch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
     signature = np.ascontiguousarray(rows[:, : 4 * COORDINATES]).view(np.uint32).astype(np.uint64)
     keys = mixed(signature | np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(32))
-    posted = np.concatenate([signature.astype(np.uint8), rows[:, 4 * COORDINATES :]], axis=1)
+    values = [(signature >> np.uint64(8 * i)).astype(np.uint8) for i in range(VALUE_BYTES)]
+    posted = np.concatenate([*values, rows[:, 4 * COORDINATES :]], axis=1)
     return keys, np.ascontiguousarray(posted).view(np.int64)
 
 
@@ -124,7 +129,10 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
 
 
 def _posted(sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """A row ``(key, node, label, size, *POSTED)`` for each of the ``PREFIX`` rarest values of each set."""
+    """A row ``(key, node, label, size, place, *POSTED)`` for each of the ``PREFIX`` rarest values of each set.
+
+    ``place`` holds the coordinate of the row above bit 32, and below it a bit for each coordinate that the set is posted under.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,21 +141,32 @@ def _posted(sets: DataFrame, counts: np.ndarray) -> DataFrame:
             rows = np.repeat(np.arange(len(keys)), order.shape[1])
             kept = np.take_along_axis(keys, order, axis=1).ravel().view(np.int64)
             same = [batch[c].take(pa.array(rows)) for c in ("node", "label", "size")]
-            yield pa.RecordBatch.from_arrays([pa.array(kept), *same, *(pa.array(p) for p in parts[rows].T)], ["key", "node", "label", "size", *POSTED])
+            place = ((1 << order).sum(axis=1)[:, None] | order << 32).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(kept), *same, pa.array(place), *(pa.array(p) for p in parts[rows].T)], ["key", *ROW, *POSTED])
 
-    columns = "key long, node long, label long, size long, " + ", ".join(f"{p} long" for p in POSTED)
+    columns = "key long, node long, label long, size long, place long, " + ", ".join(f"{p} long" for p in POSTED)
     return sets.select("node", "label", "size", "sketch").mapInArrow(each, columns)
 
 
-def _may_link(rows: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of posted rows have enough collisions, and sizes and parity bits that allow the similarity."""
+def _may_link(rows: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int, once: bool) -> np.ndarray:
+    """Which pairs of posted rows have enough collisions, and sizes and parity bits that allow the similarity.
+
+    With ``once``, a pair counts only under the first coordinate in which both are posted with the same value.
+    """
     smaller, larger = np.minimum(rows[3, a], rows[3, b]), np.maximum(rows[3, a], rows[3, b])
     able = (rows[2, a] != rows[2, b]) & (100 * smaller >= percent * larger)
     a, b = a[able], b[able]
-    words = COORDINATES // 8
-    collisions = sum((rows[4 + i, a] ^ rows[4 + i, b]).view(np.uint8).reshape(-1, 8) == 0 for i in range(words)).sum(axis=1)
-    differing = sum(np.bitwise_count((rows[i, a] ^ rows[i, b]).view(np.uint64)).astype(np.int64) for i in range(4 + words, len(rows)))
-    able[able] = (collisions >= MATCHES) & (differing * (100 + percent) <= (100 - percent) * (rows[3, a] + rows[3, b]))
+    differing = [rows[i, a] ^ rows[i, b] for i in range(5, len(rows))]
+    values, parity = differing[: VALUE_BYTES * VALUE_WORDS], differing[VALUE_BYTES * VALUE_WORDS :]
+    # One byte for each coordinate, zero where all bytes of the value agree.
+    merged = np.stack([np.bitwise_or.reduce(values[i::VALUE_WORDS]) for i in range(VALUE_WORDS)], axis=1)
+    equal = merged.view(np.uint8) == 0
+    apart = sum(np.bitwise_count(p.view(np.uint64)).astype(np.int64) for p in parity)
+    near = (equal.sum(axis=1) >= MATCHES) & (apart * (100 + percent) <= (100 - percent) * (rows[3, a] + rows[3, b]))
+    if once:
+        shared = equal @ (1 << np.arange(COORDINATES)) & rows[4, a] & rows[4, b]
+        near &= (shared & -shared) == 1 << (rows[4, a] >> 32)
+    able[able] = near
     return able
 
 
@@ -165,7 +184,7 @@ def _met(batches: Iterator[pa.RecordBatch], percent: int, first_only: bool) -> I
             left = left[group[left] == group[left + step]]
             if not len(left):
                 break
-            near = left[_may_link(rows, left, left + step, percent)]
+            near = left[_may_link(rows, left, left + step, percent, not first_only)]
             found.append((rows[1, near], rows[1, near + step]))
         a, b = (np.concatenate([f[i] for f in found] or [rows[1, :0]]) for i in range(2))
         a, b = np.concatenate([a, b]), np.concatenate([b, a])
@@ -174,7 +193,7 @@ def _met(batches: Iterator[pa.RecordBatch], percent: int, first_only: bool) -> I
         kept = np.r_[True, a[1:] != a[:-1]][: len(a)] if first_only else a > b
         return pa.RecordBatch.from_arrays([pa.array(a[kept]), pa.array(b[kept])], ["a", "b"])
 
-    held = np.zeros((4 + len(POSTED), 0), np.int64)
+    held = np.zeros((1 + len(ROW) + len(POSTED), 0), np.int64)
     for batch in batches:
         held = np.concatenate([held, np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(held))])], axis=1)
         cut = int(np.searchsorted(held[0], held[0, -1])) if held.shape[1] else 0
@@ -197,7 +216,7 @@ def _parted(posted: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, counts: np.ndarray, percent: int, first_only: bool) -> DataFrame:
     """Pairs with different labels that may link: all of them, or one for each document that has any in its part of a list."""
     posted = _posted(sets, counts)
-    posted = (_parted(posted) if first_only else pigeonhole.dealt(posted, "key", "node")).select("key", "node", "label", "size", *POSTED)
+    posted = (_parted(posted) if first_only else pigeonhole.dealt(posted, "key", "node")).select("key", *ROW, *POSTED)
     met = posted.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _met(b, percent, first_only), "a long, b long")
     return met.groupBy("a").agg(F.min("b").alias("b")) if first_only else met.distinct()
 
