@@ -82,18 +82,50 @@ def host_key(source: Column) -> Column:
     return F.xxhash64(source.cast("string"), source.isNull())
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(host, content, at, line, chars)`` for every line of every text that isn't blank."""
+    text = F.col("text").cast("string")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("chars")))
+    rows = docs.where("text IS NOT NULL").select(host_key(F.col("source")).alias("host"), F.xxhash64(text).alias("content"), F.posexplode(lines).alias("at", "part"))
+    return rows.select("host", "content", "at", "part.*").where("line IS NOT NULL")
+
+
+def _common_lines(lines: DataFrame) -> DataFrame:
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n"))
+    return saved(counts.where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "common_lines")
+
+
+def verdicts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, measures, base_failed, kept)`` per row of ``docs``, as ``judged`` has them.
+
+    Only hashes and lengths of lines are compared, so texts stay where they are read.
+    """
+    lines = _lines(docs)
+    removed = lines.join(_common_lines(lines), ["host", "line"]).select("host", "content", "at", "chars").distinct()
+    removed = removed.groupBy("host", "content").agg(F.sum(F.col("chars") + 1).alias("removed"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    measured = docs.select(
+        "doc_id", host_key(F.col("source")).alias("host"), F.xxhash64(text).alias("content"), F.length(text).alias("chars"), base_measures(text).alias("measures")
+    )
+    found = measured.join(removed, ["host", "content"], "left")
+    left = F.greatest(F.col("chars") - F.coalesce("removed", F.lit(0)), F.lit(0))
+    return found.select("doc_id", "measures", *_decided(F.col("measures"), F.col("chars"), left))
+
+
+def _decided(measures: Column, chars: Column, left: Column) -> tuple[Column, Column]:
+    """``base_failed`` and ``kept`` of a text with ``chars`` characters, ``left`` of them without boilerplate."""
+    failed = (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEATED_PERCENT * measures["n_words"])
+    return failed.alias("base_failed"), (~failed & (left >= MIN_LEFT_SHARE * chars)).alias("kept")
+
+
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``(host, content, lines)``: per host and text, the keys of its lines that many documents of the host share.
 
     Documents with the same text count once, so a page that was copied many times doesn't turn its own
     lines into boilerplate. Texts without such lines are left out.
     """
-    text = F.col("text").cast("string")
-    texts = docs.where("text IS NOT NULL").select(
-        host_key(F.col("source")).alias("host"), F.xxhash64(text).alias("content"), F.explode(F.array_distinct(F.transform(F.split(text, "\n"), line_key))).alias("line")
-    ).where("line IS NOT NULL")
-    common = saved(texts.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).drop("n"), "common_lines")
-    return saved(texts.join(common, ["host", "line"]).groupBy("host", "content").agg(F.collect_set("line").alias("lines")), "boilerplate")
+    lines = _lines(docs).select("host", "content", "line")
+    return saved(lines.join(_common_lines(lines), ["host", "line"]).groupBy("host", "content").agg(F.collect_set("line").alias("lines")), "boilerplate")
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -116,10 +148,7 @@ def judged(docs: DataFrame) -> DataFrame:
     found = keyed.join(boilerplate(docs), ["host", "content"], "left").select(
         "doc", base_measures(text).alias("measures"), F.when(F.col("lines").isNull(), text).otherwise(left).alias("text")
     )
-    measures = F.col("measures")
-    failed = (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEATED_PERCENT * measures["n_words"])
-    depleted = F.length("text") < MIN_LEFT_SHARE * F.length(text)
-    return found.select("doc", "measures", "text", failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
+    return found.select("doc", "measures", "text", *_decided(F.col("measures"), F.length(text), F.length("text")))
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:

@@ -43,8 +43,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document, whether it fails the rules on them, and whether it is kept in the end."""
-    judged = quality_rules.judged(table(spark, data_dir, "documents"))
-    return judged.select("doc.doc_id", "measures.*", "base_failed", "kept")
+    return quality_rules.verdicts(table(spark, data_dir, "documents")).select("doc_id", "measures.*", "base_failed", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

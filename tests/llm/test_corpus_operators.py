@@ -125,6 +125,17 @@ def test_host_boilerplate_is_removed(spark):
     assert {r.doc_id for r in kept} == set(range(30)) and not any("rights" in r.text for r in kept)
 
 
+def test_verdicts_without_texts(spark, docs):
+    """Boilerplate that fills texts, repeats in them, or is all there is; copies of a text count once."""
+    shared = made_up(30)
+    texts = [f"{shared}\n{made_up(n)}\n{shared}" for n in range(1, 60, 3)] + [shared, f"{shared}\n"] * 6 + ["\n\n" + made_up(25)] * 12
+    rows = [(i, t, "host" if i % 9 else None) for i, t in enumerate(texts)] + [(r.doc_id, r.text, r.source) for r in docs.collect()]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality_rules.verdicts(rows).select("doc_id", "measures", "base_failed", "kept").collect()
+    assert sorted(map(str, found)) == sorted(map(str, quality_rules.judged(rows).select("doc.doc_id", "measures", "base_failed", "kept").collect()))
+    assert len({r.kept for r in found if not r.base_failed}) == 2
+
+
 def test_boilerplate_of_large_hosts_is_removed(spark):
     rows = [(i, ("All rights reserved\n" if i < 12 else "") + made_up(30), host) for host in ("host", None) for i in range(600)]
     kept = quality_rules.passing_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
