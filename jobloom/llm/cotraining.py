@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.storage import saved
+from jobloom.operators.sizing import broadcast_if_small
 
 # Labelled documents that the classifiers are fitted on: a sample by a hash of the id with about this many rows at most.
 # Everything else is done for all documents.
@@ -70,12 +71,12 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     n_labels = max(1, marked.count())
     sample = saved(marked.where(_chance("doc_id") < LABELLED_ROWS / n_labels), "labelled_ids")
-    known = saved(with_views(docs.join(sample.select("doc_id"), "doc_id", "left_semi")).join(sample, "doc_id"), "labelled")
+    known = saved(with_views(docs.join(broadcast_if_small(sample.select("doc_id")), "doc_id", "left_semi")).join(sample, "doc_id"), "labelled")
     if known.select("label").distinct().count() < 2:
         none = F.lit(None).cast("double")
         return docs.select("doc_id", none.alias("words_score"), none.alias("metadata_score"), none.alias("quality"), F.lit(True).alias("kept"))
 
-    pool = saved(with_views(docs.join(marked, "doc_id", "left_anti")), "unlabelled")
+    pool = saved(with_views(docs.join(broadcast_if_small(marked.select("doc_id")), "doc_id", "left_anti")), "unlabelled")
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(100)) < CALIBRATION_PERCENT
     train = known.where(~calibrating)
     rows = {view: train for view in VIEWS}
