@@ -154,8 +154,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             yield batch.drop_columns(["block"]).append_column("payload", pa.array(bodies, pa.binary()))
 
     found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInArrow(segments, SEGMENTS)
-    records = saved(found, "segments")
-    joined = records.where("number > 0").groupBy("id").agg(
+    # Archives are read once for whole records and once for segments, so that no payload is stored again.
+    joined = found.where("number > 0").groupBy("id").agg(
         *(F.max(F.when(F.col("number") == 1, F.col(c))).alias(c) for c in ("type", "target", "digest", "refers_to")),
         F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"),
     )
@@ -166,7 +166,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             F.raise_error(F.concat(F.lit("segments are missing of "), F.col("id"))).cast("binary")
         ),
     )
-    single = records.where("number = 0")
+    single = found.where("number = 0")
     columns = ["id", "type", "target", "digest", "refers_to", "block"]
     return single.select(columns).unionAll(whole.select(columns)).mapInArrow(
         payloads, "id string, type string, target string, digest string, refers_to string, payload binary"
