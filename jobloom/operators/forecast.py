@@ -119,16 +119,11 @@ def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_
 
 
 def salary_model_rmse(model: SalaryModel, rows: DataFrame) -> DataFrame:
-    """RMSE of midpoint and half range on the train and test rows (four rows)."""
+    """RMSE of midpoint and half range on the train and test rows (four rows); null for a split without rows."""
     predicted = model.transform(rows)
-    parts = []
-    for target, pred in TARGETS.items():
-        parts.append(
-            predicted.groupBy("split").agg(
-                F.sqrt(F.avg(F.pow(F.col(pred) - F.col(target), 2))).cast("double").alias("rmse")
-            ).select(F.lit(target).alias("target"), "split", "rmse")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    error = lambda target, split: F.sqrt(F.avg(F.when(F.col("split") == split, F.pow(F.col(TARGETS[target]) - F.col(target), 2))))
+    cells = [F.struct(F.lit(t).alias("target"), F.lit(s).alias("split"), error(t, s).alias("rmse")) for t in TARGETS for s in ("train", "test")]
+    return predicted.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 def forecast_rows(model: SalaryModel, history: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:

@@ -111,7 +111,7 @@ def keyword_job_supply(searches: DataFrame, postings: DataFrame) -> DataFrame:
     titles = postings.select(
         F.col("details_url").alias("key"), F.lower(F.coalesce(F.col("new_job_name"), F.lit(""))).alias("text")
     )
-    hits = substring_hits(demand.select("keyword"), titles)
+    hits = substring_hits(demand.select("keyword"), titles.where("key IS NOT NULL"))
     supply = hits.groupBy("keyword").agg(F.count(F.lit(1)).alias("jobs"))
     return demand.join(supply, "keyword", "left").select(
         "keyword", "users", "searches", F.coalesce(F.col("jobs"), F.lit(0)).cast("long").alias("jobs")

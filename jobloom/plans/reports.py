@@ -36,7 +36,7 @@ def job_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_job_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(rp.multi_job_companies(inputs.base_tables(spark, data_dir).jobs), "multi_job_companies", "counts", "company_name")
+    return stored(rp.multi_job_companies(inputs.base_tables(spark, data_dir).jobs), "multi_job_companies", "counts", "company_name", "company_id")
 
 
 def top_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
