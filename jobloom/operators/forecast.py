@@ -7,7 +7,7 @@ title. This is expected of the model, not a defect.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -71,15 +71,28 @@ def training_rows(history: DataFrame, cutoff: int = CUTOFF_YEAR, seed: int = 42)
 
 # A title's or category's pay counts as if this many rows of average pay came with it.
 PRIOR_ROWS = 1
+# Training rows are split into this many folds, and each row's means come from the other folds.
+FOLDS = 5
 
 
-def mean_targets(train: DataFrame, column: str, overall: Row) -> DataFrame:
+def target_sums(train: DataFrame, column: str) -> DataFrame:
+    """Number of rows and sums of the targets per value of ``column`` and fold."""
+    sums = [F.sum(t).alias(t) for t in TARGETS]
+    return train.where(F.col(column).isNotNull()).groupBy(column, "fold").agg(F.count(F.lit(1)).alias("rows"), *sums).checkpoint()
+
+
+def mean_targets(sums: DataFrame, column: str, overall: Row) -> DataFrame:
     """Per value of ``column``, the mean midpoint and half range of its rows, drawn towards the overall means."""
-    rows = F.count(F.lit(1)) + PRIOR_ROWS
-    means = [
-        ((F.sum(t) + PRIOR_ROWS * overall[t]) / rows).alias(f"{column}_{t}") for t in TARGETS
-    ]
-    return train.where(F.col(column).isNotNull()).groupBy(column).agg(*means).checkpoint()
+    means = [((F.sum(t) + PRIOR_ROWS * overall[t]) / (F.sum("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
+    return sums.groupBy(column).agg(*means).checkpoint()
+
+
+def mean_targets_elsewhere(sums: DataFrame, column: str, overall: Row) -> DataFrame:
+    """Per value of ``column`` and fold, the same means over the rows of the other folds."""
+    every = sums.groupBy(column).agg(*(F.sum(c).alias(f"all_{c}") for c in ("rows", *TARGETS)))
+    other = lambda c: F.col(f"all_{c}") - F.col(c)
+    means = [((other(t) + PRIOR_ROWS * overall[t]) / (other("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
+    return sums.join(every, column).select(column, "fold", *means)
 
 
 @dataclass
@@ -93,19 +106,30 @@ class SalaryModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``mid_pred`` and ``half_pred``; unseen titles and categories count as average ones."""
-        default = {f"{c}_{t}": self.overall[t] for c in ("job_name", "job_type") for t in TARGETS}
         known = rows.join(self.titles, "job_name", "left").join(self.kinds, "job_type", "left")
-        return self.model.transform(known.fillna(default, list(default)))
+        return self.model.transform(with_defaults(known, self.overall))
+
+
+def with_defaults(rows: DataFrame, overall: Row) -> DataFrame:
+    """``rows`` with the overall means where a title or category has none."""
+    default = {f"{c}_{t}": overall[t] for c in ("job_name", "job_type") for t in TARGETS}
+    return rows.fillna(default, list(default))
 
 
 def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5) -> SalaryModel:
     """Fit two independent forests (midpoint, half range) on ``train``.
 
     Titles and categories enter as their mean pay, so the size of the forests doesn't follow the number of titles.
+    The forests learn from means over other folds, so that no row's own pay tells them what to predict for it. Equal
+    rows are in one fold.
     """
     shared_dir(train.sparkSession)
     overall = train.agg(*(F.coalesce(F.avg(t), F.lit(0.0)).alias(t) for t in TARGETS)).first()
-    model = SalaryModel(PipelineModel([]), *(mean_targets(train, c, overall) for c in ("job_name", "job_type")), overall)
+    train = train.withColumn("fold", F.pmod(F.xxhash64("job_name", "job_type", "year", *TARGETS), F.lit(FOLDS)))
+    sums = {c: target_sums(train, c) for c in ("job_name", "job_type")}
+    learned = train
+    for c in sums:
+        learned = learned.join(mean_targets_elsewhere(sums[c], c, overall), [c, "fold"], "left")
     features = [f"{c}_{t}" for c in ("job_name", "job_type") for t in TARGETS]
     assembler = VectorAssembler(inputCols=[*features, "year"], outputCol="features", handleInvalid="keep")
     forests = [
@@ -115,7 +139,8 @@ def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_
         )
         for i, (target, prediction) in enumerate(TARGETS.items())
     ]
-    return replace(model, model=Pipeline(stages=[assembler, *forests]).fit(model.transform(train)))
+    model = Pipeline(stages=[assembler, *forests]).fit(with_defaults(learned, overall))
+    return SalaryModel(model, *(mean_targets(sums[c], c, overall) for c in sums), overall)
 
 
 def salary_model_rmse(model: SalaryModel, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from jobloom.functions.ids import surrogate_id
 from jobloom.operators.analytics import fold_keyword
 from jobloom.operators.ranking import number_rows
-from jobloom.operators.text_match import nearest_titles, substring_hits
+from jobloom.operators.text_match import most_relevant_jobs, nearest_titles, substring_hits
+from jobloom.session import shared_dir
 
 # Factor model settings: rank 10, 10 rounds, regularization 0.1.
 ALS_RANK = 10
@@ -118,6 +119,12 @@ def keyword_job_supply(searches: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def search_jobs(searches: DataFrame, jobs: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most relevant jobs for every folded search keyword, by title and description."""
+    shared_dir(jobs.sparkSession)
+    return most_relevant_jobs(searches.select(fold_keyword(F.col("keyword")).alias("keyword")), jobs, n)
+
+
 @dataclass
 class KeywordModel:
     """A fitted user-by-keyword factor model with its id tables."""

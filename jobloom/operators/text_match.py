@@ -1,4 +1,4 @@
-"""Keyword-to-title matching: nearest titles by edit distance, and substring hits.
+"""Matching keywords with jobs: nearest titles by edit distance, substring hits and the most relevant jobs.
 
 Keywords and titles are cut into blocks by a hash, and every two blocks meet in a task. It keeps only what can
 reach the result (its best ``n`` titles per keyword, or the actual substring hits), so the shuffle carries a few
@@ -7,6 +7,7 @@ rows per keyword and block. No list of keywords or titles passes through the dri
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ from jobloom.operators.tasks import ship_by_value
 # Most keywords and texts, on average, in a block.
 KEYWORD_BLOCK = 20_000
 TEXT_BLOCK = 50_000
+# Job descriptions are long, so fewer of them make a block.
+DESCRIPTION_BLOCK = 5_000
 
 # The task functions below are sent to the Python workers by value, so the
 # workers need no installed copy of this package.
@@ -58,10 +61,10 @@ def levenshtein_many(word: str, matrix: np.ndarray, lengths: np.ndarray) -> np.n
     return prev[np.arange(n), lengths]
 
 
-def in_blocks(keywords: DataFrame, texts: DataFrame, task: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def in_blocks(keywords: DataFrame, texts: DataFrame, task: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, text_block: int = TEXT_BLOCK) -> DataFrame:
     """What ``task`` finds for every block of distinct ``keywords (keyword)`` with every block of ``texts``."""
     blocks = lambda df, size: max(1, -(-df.count() // size))
-    n_words, n_texts = blocks(keywords, KEYWORD_BLOCK), blocks(texts, TEXT_BLOCK)
+    n_words, n_texts = blocks(keywords, KEYWORD_BLOCK), blocks(texts, text_block)
     own = lambda df, n: F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = keywords.withColumn("word_block", own(keywords, n_words)).withColumn("text_block", every(n_texts))
@@ -125,6 +128,21 @@ def nearest_titles(keywords: DataFrame, titles: DataFrame, n: int = 5) -> DataFr
     return local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
+def word_search(words: list[str]) -> Callable[[str], set[str]]:
+    """A function that finds which of ``words`` occur in a text, in one pass over it where an automaton is installed."""
+    if not words:
+        return lambda text: set()
+    try:
+        import ahocorasick
+    except ImportError:
+        return lambda text: {w for w in words if w in text}
+    automaton = ahocorasick.Automaton()
+    for w in words:
+        automaton.add_word(w, w)
+    automaton.make_automaton()
+    return lambda text: {w for _, w in automaton.iter(text)}
+
+
 def substring_hits(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     """Distinct (keyword, key) pairs where the keyword occurs in the text of that key.
 
@@ -133,20 +151,53 @@ def substring_hits(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     """
 
     def hits(words: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        wanted = words["keyword"].tolist()
-        try:
-            import ahocorasick
-
-            automaton = ahocorasick.Automaton()
-            for w in wanted:
-                automaton.add_word(w, w)
-            automaton.make_automaton()
-            search = (lambda text: {w for _, w in automaton.iter(text)}) if wanted else (lambda text: set())
-        except ImportError:
-            search = lambda text: {w for w in wanted if w in text}
+        search = word_search(words["keyword"].tolist())
         rows = [(w, text) for text in block["text"] for w in search(text)]
         return pd.DataFrame(rows, columns=["keyword", "text"])
 
     words = keywords.select("keyword").where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct()
     rows = texts.select("key", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return in_blocks(words, rows.select("text").distinct(), hits, "keyword string, text string").join(rows, "text").select("keyword", "key").distinct()
+
+
+# How fast further occurrences of a keyword count less, and how much long descriptions lose.
+SATURATION = 1.2
+LENGTH_SHARE = 0.75
+
+
+def relevance(occurrences: int, length: int, mean_length: float) -> float:
+    """How much a text is about a keyword: rises with its occurrences up to a limit, and falls with the text's length."""
+    if not occurrences:
+        return 0.0
+    return (SATURATION + 1) * occurrences / (occurrences + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length / mean_length))
+
+
+def most_relevant_jobs(keywords: DataFrame, jobs: DataFrame, n: int = 10) -> DataFrame:
+    """Per keyword, the ``n`` most relevant jobs with the keyword in their title or description.
+
+    ``keywords (keyword)`` are lower-cased. Jobs with the keyword in the title come first, then those with the greatest
+    ``relevance`` of the description, ties by URL, title and id. Tags in descriptions are read as spaces. Each block of jobs passes on
+    ``n`` jobs per keyword at most. Null titles and descriptions are empty; a keyword without any match has no row.
+    """
+    text = lambda c: F.lower(F.coalesce(F.col(c), F.lit("")))
+    prepared = jobs.select(
+        "job_id", "job_name", "origin_url", text("job_name").alias("title"),
+        F.regexp_replace(text("job_desc"), "<[^>]*>", " ").alias("description"),
+    ).checkpoint()
+    mean_length = prepared.agg(F.avg(F.length("description"))).first()[0] or 1.0
+
+    def best(words: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        search, found = word_search(words["keyword"].tolist()), {}
+        for job in block.itertuples(index=False):
+            for w in search(job.title) | search(job.description):
+                score = relevance(job.description.count(w), len(job.description), mean_length)
+                order = (w not in job.title, -score, job.origin_url or "", job.job_name or "", job.job_id)
+                found.setdefault(w, []).append((order, (w, job.job_id, job.job_name, job.origin_url, w in job.title, score)))
+        rows = [row for hits in found.values() for _, row in heapq.nsmallest(n, hits, key=lambda hit: hit[0])]
+        return pd.DataFrame(rows, columns=["keyword", "job_id", "job_name", "origin_url", "in_title", "score"])
+
+    schema = "keyword string, job_id string, job_name string, origin_url string, in_title boolean, score double"
+    words = keywords.select("keyword").where("keyword <> ''").distinct()
+    order = Window.partitionBy("keyword").orderBy(F.desc("in_title"), F.desc("score"), "origin_url", "job_name", "job_id")
+    ranked = in_blocks(words, prepared, best, schema, DESCRIPTION_BLOCK).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("keyword", F.col("rank").cast("int"), "job_id", "job_name", "origin_url", "in_title", "score")

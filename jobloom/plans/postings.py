@@ -6,10 +6,27 @@ from pyspark.sql import functions as F
 from jobloom.operators import analytics as an
 from jobloom.operators import quality as qa
 from jobloom.plans import inputs
+from jobloom.sources.postings import read_posting_records, register_raw_postings
 from jobloom.sources.sinks import merge_table, save_table
 
 # The newest version of every posting.
 LATEST_TABLE = "tb_latest_posting"
+# Postings as loaded from CSV files, and the broken records among them.
+LOADED_TABLE = "tb_loaded_posting"
+REJECTED_TABLE = "tb_rejected_posting"
+
+
+def load_posting_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV posting files below ``folder``: good records become the raw posting source, broken ones a table of their own.
+
+    Returns every record, with a null ``rejected_record`` where it is good.
+    """
+    records = read_posting_records(spark, folder)
+    good, rejected = F.col("rejected_record").isNull(), F.col("rejected_record").isNotNull()
+    loaded = save_table(records, LOADED_TABLE)
+    register_raw_postings(loaded.where(good).drop("rejected_record"))
+    save_table(loaded.where(rejected).select("rejected_record", "crawled_at"), REJECTED_TABLE)
+    return loaded
 
 
 def profile_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def match_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.match_jobs(favorites, inputs.base_tables(spark, data_dir).jobs)
 
 
+def search_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most relevant jobs for every search keyword."""
+    return rc.search_jobs(inputs.search_counts(spark, data_dir), inputs.base_tables(spark, data_dir).jobs)
+
+
 def keyword_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.keyword_model_rmse(rc.fit_keyword_model(inputs.search_counts(spark, data_dir)))
 

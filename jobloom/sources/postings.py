@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobloom.schema import POSTING_FIELDS, RAW_POSTING_COLUMNS, RAW_POSTING_SCHEMA
 
@@ -39,6 +40,34 @@ def read_raw_postings_csv(spark: SparkSession, path: str, header: bool = True) -
     return load_raw_postings(raw)
 
 
+def read_posting_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV posting files record by record: the 21 fields, ``crawled_at`` and ``rejected_record``.
+
+    A record with exactly 21 values is good and has a null ``rejected_record``. Any other keeps its text as it stands in
+    the file there, without the line end, and its fields are null. Backslashes are ordinary characters; commas and line
+    breaks inside quotes belong to the value. ``crawled_at`` is the time at which the file was written. As a value may
+    hold line breaks, a file is read by one task: store a large crawl as several files. Store the result before you
+    select only ``rejected_record`` from it, which Spark refuses to do straight from the files.
+    """
+    fields = [T.StructField(c, T.StringType()) for c in [*POSTING_FIELDS, "rejected_record"]]
+    records = (
+        spark.read.schema(T.StructType(fields))
+        .option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "rejected_record")
+        .option("columnPruning", False)
+        .option("recursiveFileLookup", True)
+        .csv(path)
+    )
+    good = F.col("rejected_record").isNull()
+    values = [F.when(good, F.coalesce(c, F.lit(""))).alias(c) for c in POSTING_FIELDS]
+    return records.select(*values, F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("crawled_at"), "rejected_record")
+
+
 def write_postings_csv(postings: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write postings as UTF-8 CSV with a header; list columns are comma-joined.
 

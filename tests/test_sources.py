@@ -66,3 +66,19 @@ def test_register_sources(spark):
     assert spark.table("jobsrc.city_list").collect()[0]["name"] == "杭州"
     register_sources(spark, "jobsrc", {"city_list": folder}, reset=True)
     assert spark.table("jobsrc.city_list").count() == 1
+
+
+def test_broken_posting_records_are_kept_apart(spark):
+    from jobloom.sources.postings import read_posting_records
+
+    # Made-up records: a whole one with a line break, a backslash and quotes; one cut short; one with a value too many; a whole one.
+    n = len(POSTING_FIELDS)
+    whole = ['"a\nb, ""c"" \\"', *['""'] * (n - 1)]
+    records = [",".join(r) for r in (whole, ['"cut\nshort"', '"y"'], ['"z"'] * (n + 1), ['"last"'] * n)]
+    folder = tempfile.mkdtemp(prefix="records-")
+    with open(f"{folder}/crawl.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join([",".join(POSTING_FIELDS), *records]) + "\n")
+    rows = read_posting_records(spark, folder).collect()
+    assert [r.rejected_record for r in rows] == [None, records[1], records[2], None]
+    assert [r[0] for r in rows] == ['a\nb, "c" \\', None, None, "last"] and list(rows[0])[1:n] == [""] * (n - 1)
+    assert all(r.crawled_at for r in rows)
