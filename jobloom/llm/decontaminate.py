@@ -162,4 +162,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Rows without a ``doc_id`` stay.
     """
     hit = saved(benchmark_hits(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(hit, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))

@@ -47,7 +47,7 @@ def trigram_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])], ["lang", "bucket", "n"])
 
     rows = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
+        labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", F.lower("lang").alias("lang"))
         .mapInArrow(counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     )
     langs = sorted(rows["lang"].unique())
@@ -70,7 +70,7 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     a prior from the other pages of the same host. That prior is smoothed by the site's (the last two parts of
     the host name), and the site's by that of all pages. Pages are counted by their text's probabilities.
 
-    Returns ``(page_id, language, probability, text_language, declared)``, one row per row of ``pages``. A missing url,
+    Labels that differ only in case are one language, given in lower case. Returns ``(page_id, language, probability, text_language, declared)``, one row per row of ``pages``. A missing url,
     html or declaration is a value like others. Without labelled texts there are no languages, and all are null.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

@@ -10,7 +10,10 @@ from jobloom.llm.storage import saved
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
+# Words in a block. Sources that would have fewer than MIN_BLOCKS such blocks are cut into smaller ones, so that a slot more
+# or less doesn't take them far from their target.
 BLOCK_WORDS = 64
+MIN_BLOCKS = 64
 # Slots of the schedule, and documents of a source, that are numbered together in one group.
 GROUP_ROWS = 10_000
 
@@ -75,11 +78,12 @@ def numbered(rows: DataFrame, keys: list[str], group: Column, order: list[Column
 def schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     """``(slot, source_no, turn)``: the source of each slot of the mix and how many slots it had before.
 
-    Slot n takes the source into whose part of the cumulative targets the n-th golden-ratio point falls.
+    ``targets (source_no, slots)`` has the number of slots that each source should get. Slot n takes the source into whose
+    part of the cumulative numbers the n-th golden-ratio point falls.
     """
     so_far = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    upper = F.floor(F.sum("target").over(so_far) / F.sum("target").over(Window.partitionBy()) * POINTS)
-    parts = targets.where("target > 0").select("source_no", upper.alias("upper"))
+    upper = F.floor(F.sum("slots").over(so_far) / F.sum("slots").over(Window.partitionBy()) * POINTS)
+    parts = targets.where("slots > 0").select("source_no", upper.alias("upper"))
     parts = parts.withColumn("lower", F.lag("upper", 1, 0).over(Window.orderBy("source_no"))).where("upper > lower")
     width = POINTS // CELLS
     cells = parts.withColumn("cell", F.explode(F.sequence(F.floor(F.col("lower") / width), F.floor((F.col("upper") - 1) / width))))
@@ -98,7 +102,7 @@ def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[D
 
     ``rows (row, doc_id, size, source_size, target)`` has one row per row of ``docs``. ``pieces (slot, row, from_word,
     n_words)`` is the mix itself: in the order of slots, which words of which row to read. Each source's
-    documents are shuffled by a hash of their ids and cut into blocks of ``BLOCK_WORDS`` words; each slot of the
+    documents are shuffled by a hash of their ids and cut into blocks of equal size, ``BLOCK_WORDS`` words unless the source is small; each slot of the
     schedule takes its source's next block, from the start again after the last, ``MAX_PASSES`` times at most.
 
     A null text has no words and is never taken. A null source is a source of its own, the last. Repeated rows are
@@ -112,32 +116,37 @@ def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[D
         "sizes",
     )
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    n_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     targets = saved(
-        targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))), "targets"
+        targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")))
+        .withColumn("block_words", F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("source_size") / MIN_BLOCKS))))
+        .withColumn("n_blocks", n_blocks)
+        .withColumn("slots", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size") * F.col("n_blocks")).otherwise(0.0)),
+        "targets",
     )
-    rows = rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select("row", "doc_id", "size", "source_no", "source_size", "target")
+    rows = rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select("row", "doc_id", "size", "source_no", "source_size", "target", "block_words")
 
     n_rows = rows.count()
-    n_slots = round((targets.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS)
+    n_slots = round(targets.agg(F.sum("slots")).first()[0] or 0)
     shuffled = F.shiftrightunsigned(F.xxhash64("doc_id"), 33)
     group = F.floor(shuffled * F.lit(max(1, n_rows // GROUP_ROWS)) / POINTS)
     placed = numbered(
-        rows.where("size > 0").select("row", "doc_id", "size", "source_no"), ["source_no"], group,
+        rows.where("size > 0").select("row", "doc_id", "size", "source_no", "block_words"), ["source_no"], group,
         [shuffled, F.col("doc_id"), F.col("size"), F.col("row")], F.col("size"), "offset",
     )
-    first, last = (F.floor(x / BLOCK_WORDS) for x in (F.col("offset"), F.col("offset") + F.col("size") - 1))
-    start = F.greatest(F.col("offset"), F.col("block") * BLOCK_WORDS)
-    stop = F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    words = F.col("block_words")
+    first, last = (F.floor(x / words) for x in (F.col("offset"), F.col("offset") + F.col("size") - 1))
+    start = F.greatest(F.col("offset"), F.col("block") * words)
+    stop = F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * words)
     blocks = placed.withColumn("block", F.explode(F.sequence(first, last))).select(
         "source_no", "block", "row", (start - F.col("offset")).alias("from_word"), (stop - start).alias("n_words")
     )
-    n_blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     turns = (
-        schedule(targets, n_slots).join(targets.select("source_no", "source_size"), "source_no")
-        .where(F.col("turn") < MAX_PASSES * n_blocks)
-        .select("slot", "source_no", (F.col("turn") % n_blocks).alias("block"))
+        schedule(targets, n_slots).join(targets.select("source_no", "n_blocks"), "source_no")
+        .where(F.col("turn") < MAX_PASSES * F.col("n_blocks"))
+        .select("slot", "source_no", (F.col("turn") % F.col("n_blocks")).alias("block"))
     )
-    return rows.drop("source_no"), turns.join(blocks, ["source_no", "block"]).select("slot", "row", "from_word", "n_words")
+    return rows.drop("source_no", "block_words"), turns.join(blocks, ["source_no", "block"]).select("slot", "row", "from_word", "n_words")
 
 
 def taken_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

@@ -100,4 +100,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     gone = saved(found.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))

@@ -183,6 +183,34 @@ def test_mix_meets_its_targets(spark):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r.size for r in mixed))
 
 
+def test_mix_meets_the_targets_of_small_sources(spark):
+    """60 sources of 65 words and a large one; targets are found here by halving the range of the rate instead."""
+    rows = [(i, "w " * 13, f"s{i % 60:02}") for i in range(300)] + [(i, "w " * 500, "t") for i in range(300, 320)]
+    mixed = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes = {f"s{i:02}": 65 for i in range(60)} | {"t": 10_000}
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes))}
+    low, high = 0.0, 1e6
+    for _ in range(100):
+        rate = (low + high) / 2
+        low, high = (rate, high) if sum(min(rate * weights[s], 2 * sizes[s]) for s in sizes) < 1.5 * sum(sizes.values()) else (low, rate)
+    taken = Counter()
+    for r in mixed:
+        taken[rows[r.doc_id][2]] += r.taken
+        assert r.target == pytest.approx(min(rate * weights[rows[r.doc_id][2]], 2 * r.source_size)) and r.taken <= 2 * r.size
+    assert all(abs(taken[s] - min(rate * weights[s], 2 * n)) <= 0.06 * n for s, n in sizes.items())
+
+
+def test_labels_and_columns_of_unusual_names(spark):
+    """Labels that differ in case, and columns with a dot in their name."""
+    labelled = spark.createDataFrame([("the cat and the dog", "en"), ("the house of the man", "EN"), ("der hund und die katze", "de")], "text string, lang string")
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>the dog and the man"), (2, None, None)], "page_id long, url string, html string")
+    assert {r.page_id: r.language for r in language.page_languages(pages, labelled).collect()}[1] == "en"
+    docs = spark.createDataFrame([(1, made_up(30), "x"), (2, made_up(30), "y")], "doc_id long, text string, `meta.lang` string")
+    benchmark = docs.where("doc_id = 2").selectExpr("'b' AS item_id", "text")
+    assert [tuple(r)[::2] for r in decontaminate.without_benchmark(docs, benchmark).collect()] == [(1, "x")]
+    assert simhash.one_per_group(docs).columns == docs.columns
+
+
 def test_archive_round_trip(spark):
     large = "é" * 70_000
     pages = [(1, "http://a.example/ x", large), (2, None, large), (3, "u", None), (4, "u", "WARC/1.1\r\n\r\n"), (5, "u", "s"), (6, "u", "s"), (7, "u", large)]
