@@ -1,6 +1,6 @@
 """Pay forecasting: two random forests predict a title's band midpoint and half range.
 
-Features are the mean pay of the title and of the job category, and the year. Forests do not
+Features are how far the title's and the job category's pay usually lies from that of its year, and the year. Forests do not
 extrapolate, so every year after the training range gets the same band per
 title. This is expected of the model, not a defect.
 """
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.pay import format_salary_band, parse_salary_band
@@ -76,62 +76,56 @@ FOLDS = 5
 
 
 def target_sums(train: DataFrame, column: str) -> DataFrame:
-    """Number of rows and sums of the targets per value of ``column`` and fold."""
-    sums = [F.sum(t).alias(t) for t in TARGETS]
+    """Per value of ``column`` and fold, the number of rows and by how much their targets exceed their years' means, in all."""
+    sums = [F.sum(F.col(t) - F.col(f"year_{t}")).alias(t) for t in TARGETS]
     return train.where(F.col(column).isNotNull()).groupBy(column, "fold").agg(F.count(F.lit(1)).alias("rows"), *sums).checkpoint()
 
 
-def mean_targets(sums: DataFrame, column: str, overall: Row) -> DataFrame:
-    """Per value of ``column``, the mean midpoint and half range of its rows, drawn towards the overall means."""
-    means = [((F.sum(t) + PRIOR_ROWS * overall[t]) / (F.sum("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
+def mean_targets(sums: DataFrame, column: str) -> DataFrame:
+    """Per value of ``column``, the mean distance of midpoint and half range from those of the year, drawn towards 0."""
+    means = [(F.sum(t) / (F.sum("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
     return sums.groupBy(column).agg(*means).checkpoint()
 
 
-def mean_targets_elsewhere(sums: DataFrame, column: str, overall: Row) -> DataFrame:
+def mean_targets_elsewhere(sums: DataFrame, column: str) -> DataFrame:
     """Per value of ``column`` and fold, the same means over the rows of the other folds."""
     every = sums.groupBy(column).agg(*(F.sum(c).alias(f"all_{c}") for c in ("rows", *TARGETS)))
     other = lambda c: F.col(f"all_{c}") - F.col(c)
-    means = [((other(t) + PRIOR_ROWS * overall[t]) / (other("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
+    means = [(other(t) / (other("rows") + PRIOR_ROWS)).alias(f"{column}_{t}") for t in TARGETS]
     return sums.join(every, column).select(column, "fold", *means)
 
 
 @dataclass
 class SalaryModel:
-    """Two forests over numbers: the mean pay of the title and of the category, and the year."""
+    """Two forests over numbers: how the title and the category pay beside others in the same year, and the year."""
 
     model: PipelineModel
     titles: DataFrame
     kinds: DataFrame
-    overall: Row
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``mid_pred`` and ``half_pred``; unseen titles and categories count as average ones."""
         known = rows.join(self.titles, "job_name", "left").join(self.kinds, "job_type", "left")
-        return self.model.transform(with_defaults(known, self.overall))
+        return self.model.transform(known.fillna(0.0, FEATURES))
 
 
-def with_defaults(rows: DataFrame, overall: Row) -> DataFrame:
-    """``rows`` with the overall means where a title or category has none."""
-    default = {f"{c}_{t}": overall[t] for c in ("job_name", "job_type") for t in TARGETS}
-    return rows.fillna(default, list(default))
+FEATURES = [f"{c}_{t}" for c in ("job_name", "job_type") for t in TARGETS]
 
 
 def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5) -> SalaryModel:
     """Fit two independent forests (midpoint, half range) on ``train``.
 
-    Titles and categories enter as their mean pay, so the size of the forests doesn't follow the number of titles.
+    Titles and categories enter by their mean pay, so the size of the forests doesn't follow the number of titles.
     The forests learn from means over other folds, so that no row's own pay tells them what to predict for it. Equal
     rows are in one fold.
     """
     shared_dir(train.sparkSession)
-    overall = train.agg(*(F.coalesce(F.avg(t), F.lit(0.0)).alias(t) for t in TARGETS)).first()
-    train = train.withColumn("fold", F.pmod(F.xxhash64("job_name", "job_type", "year", *TARGETS), F.lit(FOLDS)))
+    years = train.groupBy("year").agg(*(F.avg(t).alias(f"year_{t}") for t in TARGETS))
+    train = train.join(years, "year").withColumn("fold", F.pmod(F.xxhash64("job_name", "job_type", "year", *TARGETS), F.lit(FOLDS)))
     sums = {c: target_sums(train, c) for c in ("job_name", "job_type")}
-    learned = train
     for c in sums:
-        learned = learned.join(mean_targets_elsewhere(sums[c], c, overall), [c, "fold"], "left")
-    features = [f"{c}_{t}" for c in ("job_name", "job_type") for t in TARGETS]
-    assembler = VectorAssembler(inputCols=[*features, "year"], outputCol="features", handleInvalid="keep")
+        train = train.join(mean_targets_elsewhere(sums[c], c), [c, "fold"], "left")
+    assembler = VectorAssembler(inputCols=[*FEATURES, "year"], outputCol="features", handleInvalid="keep")
     forests = [
         RandomForestRegressor(
             featuresCol="features", labelCol=target, predictionCol=prediction,
@@ -139,8 +133,8 @@ def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_
         )
         for i, (target, prediction) in enumerate(TARGETS.items())
     ]
-    model = Pipeline(stages=[assembler, *forests]).fit(with_defaults(learned, overall))
-    return SalaryModel(model, *(mean_targets(sums[c], c, overall) for c in sums), overall)
+    model = Pipeline(stages=[assembler, *forests]).fit(train.fillna(0.0, FEATURES))
+    return SalaryModel(model, *(mean_targets(sums[c], c) for c in sums))
 
 
 def salary_model_rmse(model: SalaryModel, rows: DataFrame) -> DataFrame:
