@@ -8,24 +8,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobloom.llm.storage import saved
 from jobloom.llm.words import SPACED, Words, find_words, lowered_bytes, spaced_words, text_blocks, word_hashes
 
 # Bytes of context. A gram is a context and the byte that follows it, oldest byte first.
 DEPTH = 5
-# Tree nodes seen less often than this share of all bytes aren't sent to tasks, and words seen less often than that
-# share of all words are counted by a join. So both tables have a largest size whatever the corpus: at most
-# 1 / MIN_NODE_SHARE nodes for each of 8 bits and DEPTH + 1 depths, and 1 / MIN_WORD_SHARE words.
-MIN_NODE_SHARE = 2.0**-19
+# Nodes with up to this many bytes of context are sent to tasks, at most 255 for each of 256 ** SHORT contexts. Those with
+# longer contexts stay with the grams that pass them, which tasks take together by their last SHORT + 1 bytes of context.
+SHORT = 2
+# The scores of the most frequent grams, up to this number, are sent to tasks; the others' are joined.
+SENT_GRAMS = 1 << 22
+# So are the counts of words that make up at least this share of all words, which at most 1 / MIN_WORD_SHARE do.
 MIN_WORD_SHARE = 2.0**-21
 # Distinct grams and words that a task adds up before it passes them on.
 HELD_ROWS = 2_000_000
 
-GRAM, WORD = 0, 1
+GRAM, WORD, HELD_OUT_GRAM = 0, 1, 2
 CACHE_BITS = 21
+HALF = math.log(0.5)
 
 
 def byte_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +56,8 @@ def byte_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each gram and each word occurs in a task's texts, in parts of bounded size."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {GRAM: [], WORD: []}
+    """How often each gram and each word occurs in a task's texts, in parts of bounded size; of held-out texts, grams only."""
+    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {GRAM: [], WORD: [], HELD_OUT_GRAM: []}
 
     def summed(kind: int) -> tuple[np.ndarray, np.ndarray]:
         keys, at = np.unique(np.concatenate([k for k, _ in held[kind]]), return_inverse=True)
@@ -67,104 +73,180 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
     for block in text_blocks(batches):
-        words = spaced_words(find_words(*lowered_bytes(block["text"]), SPACED))
-        for kind, found in ((GRAM, byte_grams(words)[0]), (WORD, word_hashes(words))):
-            held[kind].append(np.unique(found, return_counts=True))
-            if len(held[kind]) >= 16:
-                held[kind] = [summed(kind)]
+        for part, kinds in ((block.filter(pc.invert(block["held_out"])), (GRAM, WORD)), (block.filter(block["held_out"]), (HELD_OUT_GRAM,))):
+            if not len(part):
+                continue
+            words = spaced_words(find_words(*lowered_bytes(part["text"]), SPACED))
+            for kind in kinds:
+                held[kind].append(np.unique(word_hashes(words) if kind == WORD else byte_grams(words)[0], return_counts=True))
+                if len(held[kind]) >= 16:
+                    held[kind] = [summed(kind)]
         if sum(len(k) for parts in held.values() for k, _ in parts) > HELD_ROWS * 2:
             yield from flushed()
     yield from flushed()
 
 
-def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each gram, depth and bit of the last byte: the node it passes and how often the bit was 0 or 1."""
-    for batch in batches:
-        for part in (batch.slice(i, 100_000) for i in range(0, len(batch), 100_000)):
-            grams, n = part["key"].to_numpy(), part["n"].to_numpy()
-            for depth in range(DEPTH + 1):
-                for bit in range(8):
-                    upto = (grams & ((1 << 8 * depth + 8) - 1)) >> (7 - bit)
-                    code, at = np.unique(upto >> 1, return_inverse=True)
-                    ones, every = np.bincount(at, n * (upto & 1)).astype(np.int64), np.bincount(at, n).astype(np.int64)
-                    same = lambda x: pa.array(np.full(len(code), x, np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        [same(depth), same(bit), pa.array(code), pa.array(every - ones), pa.array(ones)], ["depth", "bit", "code", "zeros", "ones"]
-                    )
-
-
-def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the log of the Krichevsky-Trofimov probability of each node's bits."""
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The log of the gamma function for ``x > 0``: Stirling's series at ``x + 8``, taken back by eight steps."""
+    x = x.astype(float)
+    y = x + 8
+    steps = np.prod([x + i for i in range(8)], axis=0)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(steps)
+
+
+def node_ids(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
+    """The tree node in which ``depth`` bytes of context and ``bit`` leading bits of the last byte put each gram."""
+    context = grams >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
+    return context << np.uint64(8) | np.uint64(1 << bit) | (grams & np.uint64(255)) >> np.uint64(8 - bit)
+
+
+@dataclass
+class Nodes:
+    """Nodes of one depth by id: how often the next bit was 0 or 1, and the log probability of all that under longer contexts."""
+
+    ids: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray
+
+
+@dataclass
+class Level:
+    """Nodes of one depth by id, with one more at the end that no gram has.
+
+    ``one`` is the node's estimate that the next bit is 1, and ``stop`` the probability, given all the counts, that
+    longer contexts don't matter here.
+    """
+
+    ids: np.ndarray
+    one: np.ndarray
+    stop: np.ndarray
+
+
+def added_up(ids: np.ndarray, *columns: np.ndarray) -> Nodes:
+    distinct, at = np.unique(ids, return_inverse=True)
+    return Nodes(distinct, *(np.bincount(at, c, len(distinct)) for c in columns))
+
+
+def deepest_nodes(grams: np.ndarray, n: np.ndarray) -> Nodes:
+    """The nodes with whole contexts of grams that occur ``n`` times each."""
+    ones = np.concatenate([n * (grams >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64) for bit in range(8)])
+    every = np.tile(n, 8)
+    return added_up(np.concatenate([node_ids(grams, DEPTH, bit) for bit in range(8)]), every - ones, ones, np.zeros(len(every)))
+
+
+def weighted_levels(nodes: Nodes, depth: int, shortest: int) -> tuple[list[Level], Nodes]:
+    """The levels from ``shortest`` to ``depth``, and the sums of the shortest level's nodes over one byte of context less.
+
+    The weighted probability of a node is half its own Krichevsky-Trofimov estimate's and half the product of those of its
+    longer contexts, from the deepest up.
+    """
+    levels = []
+    while depth >= shortest:
+        zeros, ones = nodes.zeros, nodes.ones
+        own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+        weighted = own if depth == DEPTH else HALF + np.logaddexp(own, nodes.longer)
+        stop = np.ones(len(own)) if depth == DEPTH else np.exp(HALF + own - weighted)
+        levels.append(Level(np.append(nodes.ids, np.uint64((1 << 64) - 1)), np.append((ones + 0.5) / (zeros + ones + 1), 0.5), np.append(stop, 1.0)))
+        depth -= 1
+        kept = np.uint64((1 << 8 * max(depth, 0) + 8) - 1)
+        nodes = added_up(nodes.ids & kept, zeros, ones, weighted)
+    return levels[::-1], nodes
+
+
+def gram_scores(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """The log10 probability of each gram's last byte after the bytes before it, mixed over all depths that are known."""
+    total = np.zeros(len(grams))
+    for bit in range(8):
+        p, mixed, rest = np.full(len(grams), 0.5), np.zeros(len(grams)), np.ones(len(grams))
+        for depth, level in enumerate(levels):
+            ids = node_ids(grams, depth, bit)
+            at = np.searchsorted(level.ids, ids)
+            known, one, stop = level.ids[at] == ids, level.one[at], level.stop[at]
+            p = np.where(known, mixed + rest * one, p)
+            mixed += rest * stop * one
+            rest *= 1 - stop
+        total += np.log10(np.where(grams >> np.uint64(7 - bit) & np.uint64(1) > 0, p, 1 - p))
+    return total
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns ``context``, ``key``, ``n`` and ``seen`` in parts of about ``rows`` rows that don't divide a context; they come sorted by it."""
+    held, size, enough = [], 0, rows
     for batch in batches:
-        a, b = (batch[c].to_numpy().astype(float) for c in ("zeros", "ones"))
-        log_kt = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi) if len(a) else a
-        yield batch.append_column("log_kt", pa.array(log_kt))
+        held.append([c.to_numpy() for c in batch.columns])
+        size += len(batch)
+        if size >= enough:
+            part = [np.concatenate(c) for c in zip(*held)]
+            cut = int(np.searchsorted(part[0], part[0][-1]))
+            if cut:
+                yield tuple(c[:cut] for c in part)
+            held, size = [[c[cut:] for c in part]], size - cut
+            enough = max(rows, 2 * size)
+    if size:
+        yield tuple(np.concatenate(c) for c in zip(*held))
+
+
+def _long_levels(keys: np.ndarray, n: np.ndarray) -> tuple[list[Level], Nodes]:
+    trained = n > 0
+    return weighted_levels(deepest_nodes(keys.view(np.uint64)[trained], n[trained]), DEPTH, SHORT + 1)
+
 
+def _short_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, keys, n, _ in _whole_contexts(batches):
+        nodes = _long_levels(keys, n)[1]
+        columns = nodes.ids.view(np.int64), nodes.zeros.astype(np.int64), nodes.ones.astype(np.int64), nodes.longer
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "zeros", "ones", "longer"])
 
-def weighted_nodes(grams: DataFrame) -> DataFrame:
-    """``(depth, bit, code, seen, one, stop)`` per node of the context tree of ``grams (key, n)``.
 
-    ``one`` is the node's estimate that the next bit is 1, and ``stop`` the probability, given all the counts,
-    that longer contexts don't matter here. The weighted probability of a node is half its own estimate's and half
-    the product of those of its longer contexts, from the deepest up.
+def scored_grams(grams: DataFrame) -> DataFrame:
+    """``(key, seen, score)`` for each row of ``grams (key, n, seen)``: its log10 probability in the context tree of all grams.
+
+    ``n`` is how often the tree learns the gram, 0 for those that are only scored. Every context counts, however rare.
     """
-    columns = "depth int, bit int, code long, zeros long, ones long"
-    nodes = grams.select("key", "n").mapInArrow(_tree_nodes, columns).groupBy("depth", "bit", "code").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    nodes = saved(nodes.mapInArrow(_estimated, columns + ", log_kt double"), "tree_nodes")
-    half = F.lit(math.log(0.5))
-    level = nodes.where(F.col("depth") == DEPTH).withColumn("log_weighted", F.col("log_kt"))
-    levels = [level]
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.expr(f"code & (shiftleft(1L, {8 * depth} + bit) - 1)")
-        longer = level.groupBy("bit", shorter.alias("code")).agg(F.sum("log_weighted").alias("split"))
-        top, low = F.greatest("log_kt", "split"), F.least("log_kt", "split")
-        level = nodes.where(F.col("depth") == depth).join(longer, ["bit", "code"]).withColumn("log_weighted", half + top + F.log1p(F.exp(low - top)))
-        levels.append(level.select(levels[0].columns))
-        level = levels[-1]
-    stop = F.when(F.col("depth") == DEPTH, F.lit(1.0)).otherwise(F.exp(half + F.col("log_kt") - F.col("log_weighted")))
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.unionAll(level)
-    seen = F.col("zeros") + F.col("ones")
-    return every.select("depth", "bit", "code", seen.alias("seen"), ((F.col("ones") + 0.5) / (seen + 1)).alias("one"), stop.alias("stop"))
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    together = grams.select(context.alias("context"), "key", "n", "seen").repartition("context").sortWithinPartitions("context")
+    sums = together.mapInArrow(_short_nodes, "id long, zeros long, ones long, longer double").groupBy("id")
+    short = sums.agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).orderBy("id").toArrow()
+    ids, *columns = (short[c].to_numpy() for c in ("id", "zeros", "ones", "longer"))
+    levels = grams.sparkSession.sparkContext.broadcast(weighted_levels(Nodes(ids.view(np.uint64), *columns), SHORT, 0)[0])
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, keys, n, seen in _whole_contexts(batches):
+            scores = gram_scores(levels.value + _long_levels(keys, n)[0], keys.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen), pa.array(scores)], ["key", "seen", "score"])
+
+    return together.mapInArrow(scored, "key long, seen long, score double")
 
 
 @dataclass
 class Model:
-    """What tasks need to score texts: frequent tree nodes and frequent words, each sorted by key."""
+    """What tasks need to score texts: the scores of frequent grams and the counts of frequent words, each sorted by key."""
 
-    nodes: np.ndarray
-    one: np.ndarray
-    stop: np.ndarray
+    grams: np.ndarray
+    scores: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
 
-    def gram_scores(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the bytes before it."""
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            p, known = np.full(len(grams), 0.5), np.zeros(len(grams), bool)
-            for depth in range(DEPTH, -1, -1):
-                key = node_key(depth, bit, (grams & np.uint64((1 << 8 * depth + 8) - 1)) >> np.uint64(8 - bit))
-                at = np.minimum(np.searchsorted(self.nodes, key), len(self.nodes) - 1)
-                found = self.nodes[at] == key
-                one, stop = self.one[at], self.stop[at]
-                p = np.where(found, np.where(known, stop * one + (1 - stop) * p, one), p)
-                known |= found
-            total += np.log10(np.where((grams >> np.uint64(7 - bit)) & np.uint64(1) > 0, p, 1 - p))
-        return total
 
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The value of each ``wanted`` key, or ``default`` where ``keys``, which are sorted, don't have it."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
 
-def node_key(depth, bit, code):
-    return code | np.uint64(depth << 59 | bit << 56)
 
-
-def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Per text, its score and the sums over its frequent words; and a row for each of its rare words."""
+def _scored(batches: Iterator[pa.RecordBatch], shared, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Per text, the sums over its frequent grams and words; and a row for each of its rare words and distinct rare grams."""
     model = shared.value
     keys = np.full(1 << CACHE_BITS, np.uint64((1 << 64) - 1))
     scores = np.zeros(1 << CACHE_BITS)
+
+    def rows(block: pa.RecordBatch, text: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        known = {c: block[c].take(pa.array(text)) for c in ("row", "doc_id", "held_out")} | {c: pa.array(v) for c, v in columns.items()}
+        return pa.RecordBatch.from_arrays([known.get(f.name, pa.nulls(len(text), f.type)).cast(f.type) for f in schema], schema=schema)
+
     for block in text_blocks(batches):
         words = spaced_words(find_words(*lowered_bytes(block["text"]), SPACED))
         grams, first = byte_grams(words)
@@ -173,33 +255,29 @@ def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
         each = scores[slots]
         if len(missing):
             new, at = np.unique(grams[missing], return_inverse=True)
-            found = model.gram_scores(new)
+            found = looked_up(model.grams, model.scores, new, np.nan)
             each[missing] = found[at]
             keys[slots[missing]], scores[slots[missing]] = grams[missing], found[at]
+        rare = np.flatnonzero(np.isnan(each))
+        each[rare] = 0
         score = np.add.reduceat(each, first[:-1])
+        if len(rare):
+            text = np.searchsorted(first, rare, side="right") - 1
+            order = np.lexsort((grams[rare], text))
+            text, gram = text[order], grams[rare][order]
+            starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (gram[1:] != gram[:-1])])
+            yield rows(block, text[starts], gram=gram[starts].view(np.int64), times=np.diff(np.append(starts, len(text))))
 
         hashes, text_of = word_hashes(words), words.text_of
         distinct, at = np.unique(hashes, return_inverse=True)
-        near = np.minimum(np.searchsorted(model.words, distinct), max(0, len(model.words) - 1))
-        frequent = model.words[near] == distinct if len(model.words) else np.zeros(len(distinct), bool)
-        counts = np.where(frequent, model.word_counts[near], 0) if len(model.words) else np.zeros(len(distinct))
+        counts = looked_up(model.words, model.word_counts, distinct, 0)
         n = len(words.counts)
-        log_counts = np.bincount(text_of, np.log10(counts + 1)[at], n)
-        known = np.bincount(text_of, (counts > 0)[at], n)
-        rare = np.flatnonzero(~frequent[at])
-        empty = lambda size, kind: pa.nulls(size, kind)
-        rows = np.concatenate([np.arange(n), text_of[rare]])
-        yield pa.RecordBatch.from_arrays(
-            [
-                block["row"].take(pa.array(rows)), block["doc_id"].take(pa.array(rows)), block["held_out"].take(pa.array(rows)),
-                pa.concat_arrays([empty(n, pa.int64()), pa.array(hashes[rare].view(np.int64))]),
-                pa.concat_arrays([pa.array(words.counts + 1), empty(len(rare), pa.int64())]),
-                pa.concat_arrays([pa.array(known.astype(np.int64)), empty(len(rare), pa.int64())]),
-                pa.concat_arrays([pa.array(log_counts), empty(len(rare), pa.float64())]),
-                pa.concat_arrays([pa.array(score), empty(len(rare), pa.float64())]),
-            ],
-            ["row", "doc_id", "held_out", "word", "n_tokens", "n_known", "log_counts", "score"],
+        yield rows(
+            block, np.arange(n), n_tokens=words.counts + 1, n_known=np.bincount(text_of, (counts > 0)[at], n).astype(np.int64),
+            log_counts=np.bincount(text_of, np.log10(counts + 1)[at], n), score=score,
         )
+        rare = np.flatnonzero((counts == 0)[at])
+        yield rows(block, text_of[rare], word=hashes[rare].view(np.int64))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -220,33 +298,34 @@ def document_scores(docs: DataFrame) -> DataFrame:
     often as they occur. Without training documents every byte has probability 1/256. Other columns are not read.
     """
     texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    training = texts.where(~F.col("held_out"))
-    counts = training.select("text").mapInArrow(_counts, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = texts.select("held_out", "text").mapInArrow(_counts, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
     counts = saved(counts, "corpus_counts")
-    grams, words = counts.where(F.col("kind") == GRAM), counts.where(F.col("kind") == WORD)
-    n_bytes = grams.agg(F.sum("n")).first()[0] or 0
-    # Every text has one end, the only gram whose last byte is 0 unless words hold that byte.
-    n_texts = training.count()
+    words = counts.where(F.col("kind") == WORD)
+    # Every text has one end.
+    n_texts = texts.where(~F.col("held_out")).count()
     n_words, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_tokens, kinds = n_words + n_texts, kinds + (n_texts > 0)
 
-    nodes = weighted_nodes(grams).where(F.col("seen") >= n_bytes * MIN_NODE_SHARE).select(
-        F.expr("code | shiftleft(cast(depth AS long), 59) | shiftleft(cast(bit AS long), 56)").alias("key"),
-        F.col("one").cast("float").alias("one"), F.col("stop").cast("float").alias("stop"),
-    ).toArrow()
+    learned = F.sum(F.when(F.col("kind") == GRAM, F.col("n")).otherwise(0))
+    grams = counts.where(F.col("kind") != WORD).groupBy("key").agg(learned.alias("n"), F.sum("n").alias("seen"))
+    grams = saved(scored_grams(saved(grams, "grams")), "gram_scores")
+    n_grams = grams.count()
+    least = 0
+    if n_grams > SENT_GRAMS:
+        least = 1 + grams.agg(F.percentile_approx("seen", 1 - SENT_GRAMS / n_grams, F.lit(10_000))).first()[0]
+    sent = grams.where(F.col("seen") >= least).select("key", "score").toArrow()
     frequent = words.where(F.col("n") >= n_words * MIN_WORD_SHARE).select("key", "n").toArrow()
-    keys, word_keys = nodes["key"].to_numpy().view(np.uint64), frequent["key"].to_numpy().view(np.uint64)
+    keys, word_keys = (t["key"].to_numpy().view(np.uint64) for t in (sent, frequent))
     order, word_order = np.argsort(keys), np.argsort(word_keys)
-    none = np.full(1, np.uint64((1 << 64) - 1))
-    model = Model(
-        keys[order] if len(keys) else none, *(nodes[c].to_numpy()[order] if len(keys) else np.full(1, 0.5, np.float32) for c in ("one", "stop")),
-        word_keys[word_order], frequent["n"].to_numpy()[word_order],
-    )
+    model = Model(keys[order], sent["score"].to_numpy()[order], word_keys[word_order], frequent["n"].to_numpy()[word_order])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, held_out boolean, word long, n_tokens long, n_known long, log_counts double, score double"
-    found = saved(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda b: _scored(b, shared), schema), "scores")
+    columns = "word long, gram long, times long, n_tokens long, n_known long, log_counts double, score double"
+    schema = T.StructType([T.StructField("row", T.LongType()), docs.schema["doc_id"], T.StructField("held_out", T.BooleanType()), *T.StructType.fromDDL(columns)])
+    arrow = to_arrow_schema(schema)
+    found = saved(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(lambda b: _scored(b, shared, arrow), schema), "scores")
+    rare_grams = found.where("gram IS NOT NULL").select("row", F.col("gram").alias("key"), "times").join(grams, "key")
+    rare_grams = rare_grams.groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("rare_score"))
     # A rare word has few rows, so its rows can be counted side by side.
     n = F.sum((~F.col("held_out")).cast("long")).over(Window.partitionBy("word"))
     rare = (
@@ -255,8 +334,8 @@ def document_scores(docs: DataFrame) -> DataFrame:
     )
     zero = F.lit(0)
     base = F.col("log_counts") + F.coalesce("rare_log_counts", zero) + math.log10(n_texts + 1) - F.col("n_tokens") * math.log10(n_tokens + kinds + 1)
-    return found.where("word IS NULL").join(rare, "row", "left").select(
+    return found.where("n_tokens IS NOT NULL").join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", zero) + int(n_texts > 0)).cast("long").alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("score") + F.coalesce("rare_score", zero)).alias("score"),
     )

@@ -5,7 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ from jobloom.llm import context_tree, cotraining, decontaminate, language, line_
 from jobloom.llm.xxh64 import xxh64
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+SPACED_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 CHANCE = random.Random(5)
 VOCABULARY = ["alpha", "Béta", "gamma,", "delta", "EPS", "zeta.", "eta", "theta", "日本", "x1"]
@@ -243,16 +244,63 @@ def test_byte_model(docs):
         assert row.score < 0
 
 
-def test_context_tree_probabilities_add_up(spark):
-    grams = spark.createDataFrame([(int.from_bytes(bytes(CHANCE.choice(b"abc") for _ in range(6)), "big"), 3) for _ in range(200)], "key long, n long")
-    nodes = context_tree.weighted_nodes(grams).toPandas()
-    depth, bit, code = (nodes[c].to_numpy(np.uint64) for c in ("depth", "bit", "code"))
-    keys = code | depth << np.uint64(59) | bit << np.uint64(56)
-    order = np.argsort(keys)
-    none = np.zeros(0, np.uint64)
-    model = context_tree.Model(keys[order], nodes["one"].to_numpy()[order], nodes["stop"].to_numpy()[order], none, none)
+def tree_scores(training, scored):
+    """Log10 probabilities of texts by a context tree kept as a dictionary from (context, leading bits) to the bits that followed."""
+    def events(text):
+        data = b" ".join(SPACED_BYTES.findall(lowered(text).encode())) + b"\0"
+        padded = bytes(context_tree.DEPTH) + data
+        for i in range(len(data)):
+            yield padded[i : i + context_tree.DEPTH], f"{data[i]:08b}"
+
+    nodes = {}
+    for text in training:
+        for context, bits in events(text):
+            for depth in range(context_tree.DEPTH + 1):
+                for k in range(8):
+                    nodes.setdefault((context[len(context) - depth :], bits[:k]), [0, 0])[int(bits[k])] += 1
+    longer = {}
+    for context, bits in nodes:
+        if context:
+            longer.setdefault((context[1:], bits), []).append((context, bits))
+    own = {k: lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi) for k, (a, b) in nodes.items()}
+    weighted = {}
+    for node in sorted(nodes, key=lambda k: -len(k[0])):
+        split = sum(weighted[k] for k in longer.get(node, ()))
+        weighted[node] = own[node] if len(node[0]) == context_tree.DEPTH else log(0.5) + np.logaddexp(own[node], split)
+
+    def chance(context, bits, depth=0):
+        """That the next bit is 1."""
+        node = (context[len(context) - depth :], bits)
+        if node not in nodes:
+            return None if depth else 0.5
+        a, b = nodes[node]
+        here, deeper = (b + 0.5) / (a + b + 1), chance(context, bits, depth + 1) if depth < context_tree.DEPTH else None
+        stop = exp(log(0.5) + own[node] - weighted[node])
+        return here if deeper is None else stop * here + (1 - stop) * deeper
+
+    def score(text):
+        ones = ((chance(context, bits[:k]), bits[k]) for context, bits in events(text) for k in range(8))
+        return sum(log10(p if bit == "1" else 1 - p) for p, bit in ones)
+
+    return [score(text) for text in scored]
+
+
+@pytest.mark.parametrize("sent", [0, 40, 1 << 22])
+def test_scores_equal_a_plain_context_tree(spark, monkeypatch, sent):
+    """Also if some or all grams are too rare to be sent to tasks."""
+    monkeypatch.setattr(context_tree, "SENT_GRAMS", sent)
+    texts = [made_up(15) for _ in range(12)] + [None, "", "Ünseen  words", "a", made_up(15) + " qqq"]
+    rows = context_tree.document_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert any(r.held_out for r in rows)
+    want = tree_scores([t for t, r in zip(texts, rows) if not r.held_out], texts)
+    assert [r.score for r in rows] == pytest.approx(want)
+
+
+def test_context_tree_probabilities_add_up():
+    grams = np.array([int.from_bytes(bytes(CHANCE.choice(b"abc") for _ in range(6)), "big") for _ in range(200)], np.uint64)
+    levels = context_tree.weighted_levels(context_tree.deepest_nodes(grams, np.full(200, 3)), context_tree.DEPTH, 0)[0]
     after = int.from_bytes(b"abcab", "big") << 8
-    chances = 10 ** model.gram_scores(np.arange(after, after + 256).astype(np.uint64))
+    chances = 10 ** context_tree.gram_scores(levels, np.arange(after, after + 256).astype(np.uint64))
     assert chances.sum() == pytest.approx(1) and chances[[97, 98, 99]].sum() > 0.9
 
 
