@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.schema import RAW_POSTING_COLUMNS
 from jobloom.sources.postings import load_raw_postings
-from jobloom.streaming.warehouse_stream import read_crawl_stream
+from jobloom.streaming.warehouse_stream import lasting_state, read_crawl_stream
 
 
 def start_dedup_stream(
@@ -28,15 +28,16 @@ def start_dedup_stream(
     rows = load_raw_postings(read_crawl_stream(spark, source_dir, files_per_batch, source_recursive))
     keyed = rows.withColumn("row_key", F.md5(F.to_json(F.struct(*[F.col(c) for c in RAW_POSTING_COLUMNS]))))
     distinct = keyed.dropDuplicates(["row_key", "crawled_at"])
-    return (
+    writer = (
         distinct.drop("row_key")
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with lasting_state(spark):
+        return writer.start()
 
 
 def distinct_postings(spark: SparkSession, out_dir: str) -> DataFrame:

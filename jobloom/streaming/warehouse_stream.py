@@ -23,6 +23,9 @@ delta, and a report is a small sum over its deltas.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,10 +45,40 @@ from jobloom.operators.warehouse import (
     salaries_from_pay_rows,
 )
 from jobloom.schema import COMPANY_COLUMNS, JOB_COLUMNS, RAW_POSTING_SCHEMA, SALARY_COLUMNS
+from jobloom.session import RECOMMENDED_CONF
 from jobloom.sources.postings import load_raw_postings
 
 BATCH = "batch_id"
 
+# Parts that each stateful step of a stream is split into. Every part writes files of its own in every batch, however few
+# rows arrive, so more parts than the state needs only make batches slower.
+STATE_PARTITIONS = 4
+
+
+@contextmanager
+def lasting_state(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Streams started inside keep their state on disk and write only its changes; the session's settings stay as they are.
+
+    Streams keep the settings of their first start, also after a restart. A session with fewer than ``partitions``
+    shuffle partitions keeps its own number.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        "spark.sql.streaming.stateStore.providerClass": RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"],
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def read_crawl_stream(
     spark: SparkSession, source_dir: str, files_per_batch: int = 1, recursive: bool = False
@@ -164,7 +197,8 @@ def start_report_stream(
     writer = stream.writeStream.foreachBatch(_delta_writer(folder, delta))
     writer = writer.option("checkpointLocation", f"{root}/{report}_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with lasting_state(spark):
+        return writer.start()
 
 
 def stream_salaries(spark: SparkSession, root: str) -> DataFrame:
