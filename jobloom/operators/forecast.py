@@ -125,6 +125,9 @@ def fit_salary_model(train: DataFrame, seed: int = 42, num_trees: int = 20, max_
     sums = {c: target_sums(train, c) for c in ("job_name", "job_type")}
     for c in sums:
         train = train.join(mean_targets_elsewhere(sums[c], c), [c, "fold"], "left")
+    # Forests draw rows by partition and position, so the seed fixes the result only if the rows alone decide both.
+    order = ["job_name", "job_type", "year", *TARGETS]
+    train = train.repartition(*order).sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=[*FEATURES, "year"], outputCol="features", handleInvalid="keep")
     forests = [
         RandomForestRegressor(
