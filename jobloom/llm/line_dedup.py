@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.llm.bitmap import value_filter
 from jobloom.llm.graph import components
 from jobloom.llm.pigeonhole import dealt
 from jobloom.llm.storage import saved
@@ -19,6 +21,13 @@ from jobloom.llm.words import ALPHANUMERIC, BASE, INVERSE, Words, find_words, lo
 WORDS_PER_EDIT = 5
 # Distinct lines, about, in which frequent word runs are counted. The counts only decide by which runs lines meet.
 COUNTED_LINES = 100_000
+# Word runs are looked for in other lines a block of lines at a time. A line's number in its block takes two bytes.
+BLOCK_WORDS = 1 << 21
+NO_LINE = (1 << 16) - 1
+# Each part of the word runs has about so many, told apart by 24 bits. Runs taken for equal only cost work.
+PART_RUNS = 1 << 19
+# Lines of so many words or more are compared one pair at a time.
+LONG_LINE = 500
 
 # words holds two bytes of each word's hash, enough to compare lines that share a run of words.
 LINES = "doc_id long, line long, key long, words binary"
@@ -96,8 +105,104 @@ def word_runs(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return runs[inside], line[:-2][inside], sizes
 
 
+def _line_blocks(lines: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather lines into blocks of about ``BLOCK_WORDS`` words and at most ``NO_LINE`` lines."""
+    held: list[pa.RecordBatch] = []
+    for batch in lines:
+        for part in (batch.slice(i, 10_000) for i in range(0, len(batch), 10_000)):
+            if held and (sum(map(len, held)) + len(part) > NO_LINE or sum(b["words"].nbytes for b in held) > 2 * BLOCK_WORDS):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+ASKED = "part long, block long, runs binary, lines binary, keys binary, missing binary"
+ANSWERED = "block long, lines binary, keys binary, missing binary"
+
+
+def _asked(lines: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Per block of lines and part of the word runs: the block's runs there, each once, and the line that has it.
+
+    Runs that the block has several times are shared already and name no line. One more row per block holds its
+    lines' keys and how many of the runs that name the line must be found in other blocks.
+    """
+    schema = pa.schema([(c, pa.int64() if t == "long" else pa.binary()) for c, t in (f.split() for f in ASKED.split(", "))])
+    for number, block in enumerate(_line_blocks(lines)):
+        name = TaskContext.get().partitionId() << 32 | number
+        runs, line, sizes = word_runs(block)
+        hashes = mixed(runs.view(np.uint64))
+        places = ((hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(24) | hashes & np.uint64((1 << 24) - 1)).view(np.int64)
+        order = np.argsort(places)
+        places, line = places[order], line[order]
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        single = np.diff(first, append=len(places)) == 1
+        alone = np.bincount(line[first[single]], minlength=len(sizes))
+        lengths, at = np.unique(sizes, return_inverse=True)
+        needed = np.array([runs_to_share(int(n)) for n in lengths], np.int64)[at]
+        # Lines of four and five words can be alike without a common run; shorter ones are alike only if they are equal.
+        missing = np.where(sizes > 5, needed - (sizes - 2 - alone), 0)[sizes > 3]
+        keys = block["key"].to_numpy()[sizes > 3]
+        numbers = np.where(sizes > 3, np.cumsum(sizes > 3) - 1, NO_LINE)
+        names = np.where(single, numbers[line[first]], NO_LINE).astype(np.uint16)
+        places = places[first]
+        cuts = np.searchsorted(places, np.arange(parts + 1) << 24)
+        low, high = places.astype(np.uint16), (places >> 16).astype(np.uint8)
+        rows = [
+            {"part": part, "block": name, "runs": low[a:b].tobytes() + high[a:b].tobytes(), "lines": names[a:b].tobytes()}
+            for part, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a
+        ]
+        rows.append({"part": -1 - name, "block": name, "keys": keys.tobytes(), "missing": missing.astype(np.int32).tobytes()})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """For one part of the word runs, the lines of each block that have a run found in another block too, once per run."""
+    if asked["part"][0].as_py() < 0:
+        return asked.select(["block", "lines", "keys", "missing"])
+    runs = []
+    for packed in asked["runs"].to_pylist():
+        n = len(packed) // 3
+        runs.append(np.frombuffer(packed, np.uint16, n).astype(np.int32) | np.frombuffer(packed, np.uint8, n, 2 * n).astype(np.int32) << 16)
+    seen, shared = np.zeros(1 << 24, bool), np.zeros(1 << 24, bool)
+    for found in runs:
+        shared[found[seen[found]]] = True
+        seen[found] = True
+    lines = [np.frombuffer(names, np.uint16)[shared[found]] for names, found in zip(asked["lines"].to_pylist(), runs)]
+    none = pa.nulls(len(asked), pa.binary())
+    return pa.table({"block": asked["block"], "lines": pa.array([x[x != NO_LINE].tobytes() for x in lines], pa.binary()), "keys": none, "missing": none})
+
+
+def _enough_shared(answers: pa.Table) -> pa.Table:
+    """The keys of one block's lines that share as many runs with other lines as a line that is alike would."""
+    keys, missing = (np.frombuffer(b"".join(answers[c].drop_null().to_pylist()), t) for c, t in (("keys", np.int64), ("missing", np.int32)))
+    lines = np.frombuffer(b"".join(answers["lines"].drop_null().to_pylist()), np.uint16)
+    return pa.table({"key": keys[np.bincount(lines, minlength=len(keys)) >= missing]})
+
+
+def comparable_lines(lines: DataFrame, n_words: int) -> DataFrame:
+    """``(key, words)`` of each different line of ``lines`` that can be alike to another one.
+
+    Most lines of a corpus have so many word runs of their own that no other line can be alike. To find them, only
+    the runs' hashes are moved, packed by block; the words follow for the lines that are left.
+    """
+    parts = n_words // PART_RUNS + 1
+    asked = lines.select("key", "words").mapInArrow(lambda batches: _asked(batches, parts), ASKED)
+    answers = asked.groupBy("part").applyInArrow(_answered, ANSWERED)
+    left = saved(answers.groupBy("block").applyInArrow(_enough_shared, "key long").distinct(), "comparable_keys")
+    passes = value_filter(left, "key")
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch["key"].to_numpy())))
+
+    found = lines.select("key", "words").mapInArrow(passing, "key long, words binary").join(left, "key", "left_semi")
+    return saved(found.groupBy("key").agg(F.first("words").alias("words")), "comparable_lines")
+
+
 def _meeting_runs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
-    """``(run, key)``: word runs of each line, rare ones first, so many that lines that are alike have one in common.
+    """``(run, key, size)``: word runs of each line, rare ones first, so many that lines that are alike have one in common.
 
     If two lines must share s runs, and all runs have one order, then the first of each line's runs, up to all but
     s - 1, have one in common. Lines of four and five words can be alike without a common run of three, so they
@@ -115,43 +220,112 @@ def _meeting_runs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Re
             shared = np.array([runs_to_share(int(n)) for n in lengths], np.int64)[at]
             chosen = place < (sizes - 2 - shared + 1)[line]
             keys = part["key"].to_numpy()
-            found = {(int(a) | int(b) << 16 | 1 << 48, keys[i]) for i in np.flatnonzero((sizes == 4) | (sizes == 5)) for a, b in pairwise(np.frombuffer(part["words"][i].as_py(), np.uint16))}
-            pairs = np.array([*found], np.int64).reshape(-1, 2)
-            pairs = np.concatenate([pairs, np.stack([runs[order][chosen], keys[line[chosen]]], axis=1)])
+            found = {(int(a) | int(b) << 16 | 1 << 48, keys[i], sizes[i]) for i in np.flatnonzero((sizes == 4) | (sizes == 5)) for a, b in pairwise(np.frombuffer(part["words"][i].as_py(), np.uint16))}
+            pairs = np.array([*found], np.int64).reshape(-1, 3)
+            pairs = np.concatenate([pairs, np.stack([runs[order][chosen], keys[line[chosen]], sizes[line[chosen]]], axis=1)])
             # A run that a line repeats comes several times in a row.
             new = np.ones(len(pairs), bool)
             new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[new, 0]), pa.array(pairs[new, 1])], ["run", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[new, 0]), pa.array(pairs[new, 1]), pa.array(pairs[new, 2].astype(np.int32))], ["run", "key", "size"])
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between lines of one group that are alike; pairs already connected are skipped.
+def alike_pairs(words: np.ndarray, start: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which lines ``a[i]`` and ``b[i]`` are alike; line x is ``words[start[x]:start[x] + sizes[x]]``.
+
+    The table of edit distances is filled for many pairs at once, but only near its diagonal, as far as edits are allowed.
+    """
+    longest = np.maximum(sizes[a], sizes[b])
+    result = np.zeros(len(a), bool)
+    order = np.argsort(longest)
+    long = np.searchsorted(longest[order], LONG_LINE)
+    for i in order[long:]:
+        result[i] = alike(*(words[start[x] : start[x] + sizes[x]].tolist() for x in (a[i], b[i])))
+    for chunk in (order[i : min(i + 2048, long)] for i in range(0, long, 2048)):
+        size = int(longest[chunk[-1]])
+        band = size // WORDS_PER_EDIT
+        x, y = a[chunk], b[chunk]
+        place = np.arange(size)[:, None]
+        left = words[np.minimum(start[x] + place, len(words) - 1)]
+        right = np.pad(words[np.minimum(start[y] + place, len(words) - 1)], ((band, band + 1), (0, 0)))
+        step = np.arange(-band, band + 1, dtype=np.int16)[:, None]
+        # Row d holds the distance between the first i words of x and the first i + d of y.
+        distance = np.where(step < 0, np.int16(10_000), step) + np.zeros(len(chunk), np.int16)
+        final = np.where(sizes[x] == 0, sizes[y], 0)
+        for i in range(size):
+            new = distance + (right[i : i + 2 * band + 1] != left[i])
+            np.minimum(new[:-1], distance[1:] + np.int16(1), out=new[:-1])
+            distance = np.minimum.accumulate(new - step, axis=0) + step
+            ended = np.flatnonzero(sizes[x] == i + 1)
+            final[ended] = distance[(sizes[y] - sizes[x])[ended] + band, ended]
+        result[chunk] = final <= longest[chunk] // WORDS_PER_EDIT
+    return result
+
+
+def _group_links(group: np.ndarray, key: np.ndarray, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Links between lines of the same groups that are alike; pairs already connected are skipped.
 
     An edit changes for at most two words whether they occur an odd number of times, so lines that differ in more
     of these parities than twice the allowed edits needn't be compared word by word.
     """
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in ("group", "key", "words"))))
-    links: list[tuple[int, int]] = []
-    for _, members in groupby(rows, key=lambda r: r[0]):
-        _, keys, words = zip(*members)
-        words = [np.frombuffer(w, np.uint16) for w in words]
-        sizes = np.array([len(w) for w in words])
-        odd = np.stack([np.packbits(np.bincount(w & 255, minlength=256) & 1 > 0).view(np.uint64) for w in words])
-        label = np.arange(len(keys))
-        for i in range(len(keys) - 1):
-            allowed = np.maximum(sizes[i + 1 :], sizes[i]) // WORDS_PER_EDIT
-            near = (np.abs(sizes[i + 1 :] - sizes[i]) <= allowed) & (label[i + 1 :] != label[i])
-            near &= np.bitwise_count(odd[i + 1 :] ^ odd[i]).sum(axis=1) <= 2 * allowed
-            for j in i + 1 + np.flatnonzero(near):
-                if label[i] != label[j] and alike(words[i].tolist(), words[j].tolist()):
-                    label[label == label[j]] = label[i]
-                    links.append((keys[i], keys[j]))
-        if len(links) > 10_000:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema)
-            links = []
-    if links:
-        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links], schema)
+    sizes = np.array([len(w) // 2 for w in lines], np.int64)
+    start = np.cumsum(sizes) - sizes
+    words = np.frombuffer(b"".join(lines), np.uint16)
+    odd = np.stack([np.packbits(np.bincount(words[i : i + n] & 255, minlength=256) & 1 > 0).view(np.uint64) for i, n in zip(start, sizes)])
+    _, node = np.unique(key, return_inverse=True)
+    label = np.arange(len(key))
+    links = []
+
+    def compare(a: np.ndarray, b: np.ndarray) -> None:
+        new = np.flatnonzero(label[node[a]] != label[node[b]])
+        new = new[np.unique(np.minimum(node[a], node[b])[new] * len(key) + np.maximum(node[a], node[b])[new], return_index=True)[1]]
+        a, b = a[new], b[new]
+        good = alike_pairs(words, start, sizes, a, b)
+        for i, j in zip(a[good], b[good]):
+            one, other = label[node[i]], label[node[j]]
+            if one != other:
+                label[label == other] = one
+                links.append((i, j))
+
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    rows = np.arange(len(group))
+    for step in range(1, len(group)):
+        rows = rows[: np.searchsorted(rows, len(group) - step)]
+        rows = rows[group[rows] == group[rows + step]]
+        if not len(rows):
+            break
+        allowed = np.maximum(sizes[rows], sizes[rows + step]) // WORDS_PER_EDIT
+        near = (np.abs(sizes[rows] - sizes[rows + step]) <= allowed) & (label[node[rows]] != label[node[rows + step]])
+        near &= np.bitwise_count(odd[rows] ^ odd[rows + step]).sum(axis=1) <= 2 * allowed
+        waiting.append((rows[near], rows[near] + step))
+        # Neighbours come first, since they connect most groups; the other pairs are compared many at a time.
+        if step == 1 or sum(len(a) for a, _ in waiting) > 10_000:
+            compare(*map(np.concatenate, zip(*waiting)))
+            waiting = []
+    if waiting:
+        compare(*map(np.concatenate, zip(*waiting)))
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return key[ends[:, 0]], key[ends[:, 1]]
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between lines that are alike. Rows come sorted by group; the last group of a batch is carried over to the next."""
+    held: list[pa.RecordBatch] = []
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        a, b = _group_links(rows["group"].to_numpy(), rows["key"].to_numpy(), rows["words"].to_pylist())
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        groups = batch["group"].to_numpy()
+        cut = int(np.flatnonzero(groups == groups[-1])[0])
+        if cut or held and held[-1]["group"][-1].as_py() != groups[0]:
+            yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield links(pa.Table.from_batches(held))
 
 
 def alike_links(distinct: DataFrame) -> DataFrame:
@@ -168,10 +342,15 @@ def alike_links(distinct: DataFrame) -> DataFrame:
     known, counts = (np.append(counted[c].to_numpy(), last) for c, last in (("run", np.iinfo(np.int64).max), ("count", 0)))
     frequent = distinct.sparkSession.sparkContext.broadcast((known, counts))
 
-    runs = lines.mapInArrow(lambda batches: _meeting_runs(batches, frequent), "run long, key long")
+    runs = lines.mapInArrow(lambda batches: _meeting_runs(batches, frequent), "run long, key long, size int")
+    # Lines whose sizes differ too much can't be alike, so the lines of a run are parted at such gaps.
+    by_size = Window.partitionBy("run").orderBy("size")
+    gap = F.col("size") - F.lag("size", 1, 0).over(by_size) > F.floor(F.col("size") / WORDS_PER_EDIT)
+    parted = dealt(runs, "run", "key").select("run", "key", "size", gap.cast("int").alias("gap"))
+    parted = parted.select("run", "key", F.sum("gap").over(by_size).alias("part"))
     # Lines that have many runs in common meet once: runs with the same lines make one group.
-    same_run = Window.partitionBy("run")
-    met = dealt(runs, "run", "key").select("key", F.bit_xor(F.xxhash64("key")).over(same_run).alias("group"), F.count("*").over(same_run).alias("n"))
+    same_run = Window.partitionBy("run", "part")
+    met = parted.select("key", F.bit_xor(F.xxhash64("key")).over(same_run).alias("group"), F.count("*").over(same_run).alias("n"))
     groups = saved(met.where("n > 1").select("group", "key").distinct(), "meeting_lines")
     return groups.join(lines, "key").select("group", "key", "words").repartition("group").sortWithinPartitions("group").mapInArrow(_verified, "a long, b long")
 
@@ -188,13 +367,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             yield _lines(block)
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = saved(texts.mapInArrow(each, LINES), "lines")
-    distinct = saved(
-        lines.groupBy("key").agg(F.first("words").alias("words"), F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n")),
-        "distinct_lines",
-    )
-    linked = saved(components(alike_links(distinct)).withColumnRenamed("id", "key"), "linked_lines")
+    # Words take most of the room, so they are found again where they are needed instead of being stored.
+    full = texts.mapInArrow(each, LINES)
+    lines = saved(full.select("doc_id", "line", "key", (F.octet_length("words") / 2).cast("long").alias("n_words")), "lines")
+    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
+    linked = saved(components(alike_links(comparable_lines(full, n_words))).withColumnRenamed("id", "key"), "linked_lines")
 
+    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n"))
     repeated = distinct.join(linked, "key", "left").where("n > 1 OR component IS NOT NULL").select("key", F.coalesce("component", "key").alias("group"), "kept")
     keepers = repeated.groupBy("group").agg(F.min("kept").alias("kept"))
     keepers = saved(repeated.select("key", "group").join(keepers, "group").select("key", "kept"), "kept_lines")

@@ -171,6 +171,32 @@ def test_lines_with_changed_words_are_repeated_lines(spark):
     assert {r.doc_id for r in left.collect()} == set(texts) - gone
 
 
+def test_only_lines_that_share_word_runs_are_compared(spark):
+    """400 made-up lines with words of their own, and changed copies of the first ten in other tasks' rows."""
+    word = lambda: "".join(CHANCE.choices("bcdfghklmnprst", k=7))
+    lines = [[word() for _ in range(30)] for _ in range(400)]
+    rows = [(i, i, " ".join(line)) for i, line in enumerate(lines)] + [(400 + i, 400 + i, " ".join([*line[:12], word(), *line[13:]])) for i, line in enumerate(lines[:10])]
+    hashed = [(key, line, np.array([zlib.crc32(w.encode()) & 0xFFFF for w in text.split()], np.uint16).tobytes()) for key, line, text in rows]
+    table = spark.createDataFrame(hashed, "key long, line int, words binary").repartition(5)
+    for n_words in (12_300, 3_000_000):
+        assert {r.key for r in line_dedup.comparable_lines(table, n_words).collect()} == {*range(10), *range(400, 410)}
+
+
+def test_pairs_of_lines_are_compared_as_one_by_one():
+    lines = [[], [1], list(range(600)), [7, *range(599)]]
+    for n in range(1, 90):
+        line = CHANCE.choices(range(30), k=n)
+        changed = [w for w in line if CHANCE.random() > 0.07] + CHANCE.choices(range(30), k=n // 12)
+        lines += [line, changed]
+    sizes = np.array([len(x) for x in lines])
+    words = np.array([w for x in lines for w in x], np.uint16)
+    a, b = np.triu_indices(len(lines), 1)
+    near = np.abs(sizes[a] - sizes[b]) <= np.maximum(sizes[a], sizes[b]) // 5
+    a, b = a[near], b[near]
+    found = line_dedup.alike_pairs(words, np.cumsum(sizes) - sizes, sizes, a, b)
+    assert found.tolist() == [line_dedup.alike(lines[i], lines[j]) for i, j in zip(a, b)] and 20 < found.sum() < len(found)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 90), f"s{i % 4}" if i % 9 else None) for i in range(3000)]
     mixed = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
