@@ -27,7 +27,7 @@ NO_LINE = (1 << 16) - 1
 # Each part of the word runs has about so many, told apart by 24 bits. Runs taken for equal only cost work.
 PART_RUNS = 1 << 19
 # Lines of so many words or more are compared one pair at a time.
-LONG_LINE = 500
+LONG_LINE = 300
 
 # words holds two bytes of each word's hash, enough to compare lines that share a run of words.
 LINES = "doc_id long, line long, key long, words binary"
@@ -234,13 +234,20 @@ def alike_pairs(words: np.ndarray, start: np.ndarray, sizes: np.ndarray, a: np.n
 
     The table of edit distances is filled for many pairs at once, but only near its diagonal, as far as edits are allowed.
     """
-    longest = np.maximum(sizes[a], sizes[b])
+    longest, shortest = np.maximum(sizes[a], sizes[b]), np.minimum(sizes[a], sizes[b])
+    # Word by word, from the first or from the last one, lines never differ less than by their edit distance.
+    pair = np.repeat(np.arange(len(a)), shortest)
+    place = np.arange(len(pair)) - np.repeat(np.cumsum(shortest) - shortest, shortest)
     result = np.zeros(len(a), bool)
-    order = np.argsort(longest)
+    for x, y in ((start[a], start[b]), ((start + sizes)[a] - shortest, (start + sizes)[b] - shortest)):
+        differ = np.bincount(pair[words[x[pair] + place] != words[y[pair] + place]], minlength=len(a))
+        result |= differ + longest - shortest <= longest // WORDS_PER_EDIT
+    order = np.flatnonzero(~result)
+    order = order[np.argsort(longest[order])]
     long = np.searchsorted(longest[order], LONG_LINE)
     for i in order[long:]:
         result[i] = alike(*(words[start[x] : start[x] + sizes[x]].tolist() for x in (a[i], b[i])))
-    for chunk in (order[i : min(i + 2048, long)] for i in range(0, long, 2048)):
+    for chunk in (order[i : min(i + 256, long)] for i in range(0, long, 256)):
         size = int(longest[chunk[-1]])
         band = size // WORDS_PER_EDIT
         x, y = a[chunk], b[chunk]
@@ -250,11 +257,16 @@ def alike_pairs(words: np.ndarray, start: np.ndarray, sizes: np.ndarray, a: np.n
         step = np.arange(-band, band + 1, dtype=np.int16)[:, None]
         # Row d holds the distance between the first i words of x and the first i + d of y.
         distance = np.where(step < 0, np.int16(10_000), step) + np.zeros(len(chunk), np.int16)
+        strides = [1 << i for i in range((2 * band).bit_length())]
         final = np.where(sizes[x] == 0, sizes[y], 0)
         for i in range(size):
             new = distance + (right[i : i + 2 * band + 1] != left[i])
             np.minimum(new[:-1], distance[1:] + np.int16(1), out=new[:-1])
-            distance = np.minimum.accumulate(new - step, axis=0) + step
+            # Running minimum over the rows, in strides that double.
+            new -= step
+            for stride in strides:
+                np.minimum(new[stride:], new[:-stride], out=new[stride:])
+            distance = new + step
             ended = np.flatnonzero(sizes[x] == i + 1)
             final[ended] = distance[(sizes[y] - sizes[x])[ended] + band, ended]
         result[chunk] = final <= longest[chunk] // WORDS_PER_EDIT
