@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +22,18 @@ WORDS_PER_EDIT = 5
 # Distinct lines, about, in which frequent word runs are counted. The counts only decide by which runs lines meet.
 COUNTED_LINES = 100_000
 # Word runs are looked for in other lines a block of lines at a time. A line's number in its block takes two bytes.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 NO_LINE = (1 << 16) - 1
 # Each part of the word runs has about so many, told apart by 24 bits. Runs taken for equal only cost work.
 PART_RUNS = 1 << 19
 # Lines of so many words or more are compared one pair at a time.
 LONG_LINE = 300
+# Cells beside the diagonal that are tried first.
+NARROW_BAND = 5
+# Pairs of lines are compared word by word about so many words at a time.
+PAIR_WORDS = 1 << 19
+# Words are told apart by so many parities per line.
+PARITIES = 1024
 
 # words holds two bytes of each word's hash, enough to compare lines that share a run of words.
 LINES = "doc_id long, line long, key long, words binary"
@@ -181,8 +187,26 @@ def _enough_shared(answers: pa.Table) -> pa.Table:
     return pa.table({"key": keys[np.bincount(lines, minlength=len(keys)) >= missing]})
 
 
+def _filtered(lines: DataFrame, passes: Callable[[np.ndarray], np.ndarray], passing: bool = True) -> DataFrame:
+    """The rows of ``lines (key, words)`` whose keys pass the filter, or else those whose keys don't."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch["key"].to_numpy()) == passing))
+
+    return lines.select("key", "words").mapInArrow(each, "key long, words binary")
+
+
+def different_lines(lines: DataFrame) -> DataFrame:
+    """``(key, words)`` of each different line of ``lines`` once. Only lines that occur again, and few others, are moved for it."""
+    repeated = saved(lines.groupBy("key").count().where("count > 1").select("key"), "repeated_keys")
+    passes = value_filter(repeated, "key")
+    once = saved(_filtered(lines, passes).groupBy("key").agg(F.first("words").alias("words")), "lines_once")
+    return _filtered(lines, passes, passing=False).unionAll(once)
+
+
 def comparable_lines(lines: DataFrame, n_words: int) -> DataFrame:
-    """``(key, words)`` of each different line of ``lines`` that can be alike to another one.
+    """``(key, words)`` of those of the different lines ``lines`` that can be alike to another one.
 
     Most lines of a corpus have so many word runs of their own that no other line can be alike. To find them, only
     the runs' hashes are moved, packed by block; the words follow for the lines that are left.
@@ -191,14 +215,7 @@ def comparable_lines(lines: DataFrame, n_words: int) -> DataFrame:
     asked = lines.select("key", "words").mapInArrow(lambda batches: _asked(batches, parts), ASKED)
     answers = asked.groupBy("part").applyInArrow(_answered, ANSWERED)
     left = saved(answers.groupBy("block").applyInArrow(_enough_shared, "key long").distinct(), "comparable_keys")
-    passes = value_filter(left, "key")
-
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(batch["key"].to_numpy())))
-
-    found = lines.select("key", "words").mapInArrow(passing, "key long, words binary").join(left, "key", "left_semi")
-    return saved(found.groupBy("key").agg(F.first("words").alias("words")), "comparable_lines")
+    return saved(_filtered(lines, value_filter(left, "key")).join(left, "key", "left_semi"), "comparable_lines")
 
 
 def _meeting_runs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
@@ -229,47 +246,79 @@ def _meeting_runs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([pa.array(pairs[new, 0]), pa.array(pairs[new, 1]), pa.array(pairs[new, 2].astype(np.int32))], ["run", "key", "size"])
 
 
+def _distances_within(words: np.ndarray, start: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, allowed: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs of lines have an edit distance of at most ``allowed``, seen by a table filled only ``band`` cells around its diagonal.
+
+    No pair is taken wrongly; with a band as wide as the most edits allowed, none is missed either.
+    """
+    result = np.zeros(len(a), bool)
+    pairs = np.arange(len(a))
+    place = np.arange(max(sizes[a].max(), sizes[b].max()))[:, None]
+    left = words[np.minimum(start[a] + place, len(words) - 1)]
+    right = np.pad(words[np.minimum(start[b] + place, len(words) - 1)], ((band, band + 1), (0, 0)))
+    step = np.arange(-band, band + 1, dtype=np.int16)[:, None]
+    # Row d holds the distance between the first i words of a and the first i + d of b.
+    distance = np.where(step < 0, np.int16(10_000), step) + np.zeros(len(a), np.int16)
+    strides = [1 << i for i in range((2 * band).bit_length())]
+    last, shift = sizes[a], sizes[b] - sizes[a] + band
+    for i in range(int(last.max())):
+        new = distance + (right[i : i + 2 * band + 1] != left[i])
+        np.minimum(new[:-1], distance[1:] + np.int16(1), out=new[:-1])
+        # Running minimum over the rows, in strides that double.
+        new -= step
+        for stride in strides:
+            np.minimum(new[stride:], new[:-stride], out=new[stride:])
+        distance = new + step
+        ended = np.flatnonzero(last == i + 1)
+        result[pairs[ended]] = distance[shift[ended], ended] <= allowed[ended]
+        if i % 8 == 7:
+            # Distances never fall from one word to the next, so pairs beyond their limit are settled.
+            going = (last > i + 1) & (distance.min(axis=0) <= allowed)
+            if going.sum() < 0.8 * len(going):
+                pairs, last, shift, allowed = pairs[going], last[going], shift[going], allowed[going]
+                left, right, distance = left[:, going], right[:, going], distance[:, going]
+                if not len(pairs):
+                    break
+    return result
+
+
 def alike_pairs(words: np.ndarray, start: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Which lines ``a[i]`` and ``b[i]`` are alike; line x is ``words[start[x]:start[x] + sizes[x]]``.
 
     The table of edit distances is filled for many pairs at once, but only near its diagonal, as far as edits are allowed.
     """
     longest, shortest = np.maximum(sizes[a], sizes[b]), np.minimum(sizes[a], sizes[b])
-    # Word by word, from the first or from the last one, lines never differ less than by their edit distance.
-    pair = np.repeat(np.arange(len(a)), shortest)
-    place = np.arange(len(pair)) - np.repeat(np.cumsum(shortest) - shortest, shortest)
-    result = np.zeros(len(a), bool)
-    for x, y in ((start[a], start[b]), ((start + sizes)[a] - shortest, (start + sizes)[b] - shortest)):
-        differ = np.bincount(pair[words[x[pair] + place] != words[y[pair] + place]], minlength=len(a))
-        result |= differ + longest - shortest <= longest // WORDS_PER_EDIT
-    order = np.flatnonzero(~result)
+    allowed = longest // WORDS_PER_EDIT
+    result = (longest == 0) | (shortest == 0) & (longest <= allowed)
+    filled = np.flatnonzero(shortest)
+    # Two lines differ at most as much as word by word, from the first word up to some place and from the last one down to it.
+    for some in np.split(filled, np.flatnonzero(np.diff(np.cumsum(shortest[filled]) // PAIR_WORDS)) + 1):
+        n = shortest[some]
+        first = np.cumsum(n) - n
+        place = np.arange(n.sum()) - np.repeat(first, n)
+        forward, backward = (
+            words[np.repeat(x, n) + place] != words[np.repeat(y, n) + place]
+            for x, y in ((start[a[some]], start[b[some]]), ((start + sizes)[a[some]] - n, (start + sizes)[b[some]] - n))
+        )
+        ahead = np.concatenate([[0], np.cumsum(forward.astype(np.int64) - backward)])
+        behind = np.concatenate([[0], np.cumsum(backward)])
+        if len(some):
+            least = np.minimum(np.minimum.reduceat(ahead, first), ahead[first + n]) - ahead[first] + behind[first + n] - behind[first]
+            result[some] = least + longest[some] - n <= allowed[some]
+    order = filled[~result[filled]]
     order = order[np.argsort(longest[order])]
     long = np.searchsorted(longest[order], LONG_LINE)
     for i in order[long:]:
         result[i] = alike(*(words[start[x] : start[x] + sizes[x]].tolist() for x in (a[i], b[i])))
-    for chunk in (order[i : min(i + 256, long)] for i in range(0, long, 256)):
-        size = int(longest[chunk[-1]])
-        band = size // WORDS_PER_EDIT
-        x, y = a[chunk], b[chunk]
-        place = np.arange(size)[:, None]
-        left = words[np.minimum(start[x] + place, len(words) - 1)]
-        right = np.pad(words[np.minimum(start[y] + place, len(words) - 1)], ((band, band + 1), (0, 0)))
-        step = np.arange(-band, band + 1, dtype=np.int16)[:, None]
-        # Row d holds the distance between the first i words of x and the first i + d of y.
-        distance = np.where(step < 0, np.int16(10_000), step) + np.zeros(len(chunk), np.int16)
-        strides = [1 << i for i in range((2 * band).bit_length())]
-        final = np.where(sizes[x] == 0, sizes[y], 0)
-        for i in range(size):
-            new = distance + (right[i : i + 2 * band + 1] != left[i])
-            np.minimum(new[:-1], distance[1:] + np.int16(1), out=new[:-1])
-            # Running minimum over the rows, in strides that double.
-            new -= step
-            for stride in strides:
-                np.minimum(new[stride:], new[:-stride], out=new[stride:])
-            distance = new + step
-            ended = np.flatnonzero(sizes[x] == i + 1)
-            final[ended] = distance[(sizes[y] - sizes[x])[ended] + band, ended]
-        result[chunk] = final <= longest[chunk] // WORDS_PER_EDIT
+    order = order[:long]
+    # Most lines that are alike differ in a few words only, which a narrow band shows.
+    for narrow, pairs in ((NARROW_BAND, 1024), (LONG_LINE, 256)):
+        for chunk in (order[i : i + pairs] for i in range(0, len(order), pairs)):
+            band = min(narrow, int(allowed[chunk].max()))
+            near = chunk[np.abs(sizes[a[chunk]] - sizes[b[chunk]]) <= np.minimum(band, allowed[chunk])]
+            if len(near):
+                result[near] = _distances_within(words, start, sizes, a[near], b[near], allowed[near], band)
+        order = order[~result[order]]
     return result
 
 
@@ -282,15 +331,19 @@ def _group_links(group: np.ndarray, key: np.ndarray, lines: list[bytes]) -> tupl
     sizes = np.array([len(w) // 2 for w in lines], np.int64)
     start = np.cumsum(sizes) - sizes
     words = np.frombuffer(b"".join(lines), np.uint16)
-    odd = np.stack([np.packbits(np.bincount(words[i : i + n] & 255, minlength=256) & 1 > 0).view(np.uint64) for i, n in zip(start, sizes)])
-    _, node = np.unique(key, return_inverse=True)
+    _, sample, node = np.unique(key, return_index=True, return_inverse=True)
+    odd = np.stack([np.packbits(np.bincount(words[start[i] : start[i] + sizes[i]] % PARITIES, minlength=PARITIES) & 1 > 0).view(np.uint64) for i in sample])
     label = np.arange(len(key))
     links = []
+    compared = np.zeros(0, np.int64)
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
+        nonlocal compared
         new = np.flatnonzero(label[node[a]] != label[node[b]])
-        new = new[np.unique(np.minimum(node[a], node[b])[new] * len(key) + np.maximum(node[a], node[b])[new], return_index=True)[1]]
-        a, b = a[new], b[new]
+        pairs, at = np.unique(np.minimum(node[a], node[b])[new] * len(key) + np.maximum(node[a], node[b])[new], return_index=True)
+        fresh = ~np.isin(pairs, compared)
+        compared = np.concatenate([compared, pairs[fresh]])
+        a, b = a[new[at[fresh]]], b[new[at[fresh]]]
         good = alike_pairs(words, start, sizes, a, b)
         for i, j in zip(a[good], b[good]):
             one, other = label[node[i]], label[node[j]]
@@ -306,11 +359,12 @@ def _group_links(group: np.ndarray, key: np.ndarray, lines: list[bytes]) -> tupl
         if not len(rows):
             break
         allowed = np.maximum(sizes[rows], sizes[rows + step]) // WORDS_PER_EDIT
-        near = (np.abs(sizes[rows] - sizes[rows + step]) <= allowed) & (label[node[rows]] != label[node[rows + step]])
-        near &= np.bitwise_count(odd[rows] ^ odd[rows + step]).sum(axis=1) <= 2 * allowed
-        waiting.append((rows[near], rows[near] + step))
+        maybe = (np.abs(sizes[rows] - sizes[rows + step]) <= allowed) & (label[node[rows]] != label[node[rows + step]])
+        near, most = rows[maybe], 2 * allowed[maybe]
+        near = near[np.bitwise_count(odd[node[near]] ^ odd[node[near + step]]).sum(axis=1, dtype=np.int64) <= most]
+        waiting.append((near, near + step))
         # Neighbours come first, since they connect most groups; the other pairs are compared many at a time.
-        if step == 1 or sum(len(a) for a, _ in waiting) > 10_000:
+        if step == 1 or sum(len(a) for a, _ in waiting) > 4_000:
             compare(*map(np.concatenate, zip(*waiting)))
             waiting = []
     if waiting:
@@ -362,9 +416,13 @@ def alike_links(distinct: DataFrame) -> DataFrame:
     parted = parted.select("run", "key", F.sum("gap").over(by_size).alias("part"))
     # Lines that have many runs in common meet once: runs with the same lines make one group.
     same_run = Window.partitionBy("run", "part")
-    met = parted.select("key", F.bit_xor(F.xxhash64("key")).over(same_run).alias("group"), F.count("*").over(same_run).alias("n"))
-    groups = saved(met.where("n > 1").select("group", "key").distinct(), "meeting_lines")
-    return groups.join(lines, "key").select("group", "key", "words").repartition("group").sortWithinPartitions("group").mapInArrow(_verified, "a long, b long")
+    met = parted.select(
+        F.min("key").over(same_run).alias("least"), F.bit_xor(F.xxhash64("key")).over(same_run).alias("group"), "key", F.count("*").over(same_run).alias("n")
+    )
+    groups = saved(met.where("n > 1").select("least", "group", "key").distinct(), "meeting_lines")
+    # Groups with the same smallest key have most lines in common. Side by side, they needn't compare the same pairs again.
+    dealt_out = groups.join(lines, "key").select("least", "group", "key", "words").repartition("least").sortWithinPartitions("least", "group")
+    return dealt_out.select("group", "key", "words").mapInArrow(_verified, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -379,11 +437,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             yield _lines(block)
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # Words take most of the room, so they are found again where they are needed instead of being stored.
-    full = texts.mapInArrow(each, LINES)
-    lines = saved(full.select("doc_id", "line", "key", (F.octet_length("words") / 2).cast("long").alias("n_words")), "lines")
-    n_words = lines.agg(F.sum("n_words")).first()[0] or 0
-    linked = saved(components(alike_links(comparable_lines(full, n_words))).withColumnRenamed("id", "key"), "linked_lines")
+    lines = saved(texts.mapInArrow(each, LINES), "lines")
+    n_words = (lines.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // 2
+    linked = saved(components(alike_links(comparable_lines(different_lines(lines), n_words))).withColumnRenamed("id", "key"), "linked_lines")
 
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("n"))
     repeated = distinct.join(linked, "key", "left").where("n > 1 OR component IS NOT NULL").select("key", F.coalesce("component", "key").alias("group"), "kept")
@@ -401,10 +457,19 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     empty table stays empty. Other columns, whatever their names, only pass through.
     """
     gone = repeated_lines(docs)
-    rows = docs.select("doc_id", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
+    passes = value_filter(gone, "doc_id")
+
+    @F.arrow_udf("boolean")
+    def may_lose_lines(ids: pa.Array) -> pa.Array:
+        return pa.array(passes(ids.fill_null(0).to_numpy(zero_copy_only=False)))
+
+    # Documents that keep all their lines stay where they are.
+    loses = F.col("doc_id").isNotNull() & may_lose_lines(F.col("doc_id").cast("long"))
+    whole = docs.where(~loses)
+    rows = docs.where(loses).select("doc_id", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
     text = F.col("doc.text")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i.cast("long"))), "\n")
     cut = rows.join(gone, "doc_id", "left").select("doc", "gone", F.when(F.col("gone").isNull(), text).otherwise(left).alias("text"))
     cut = cut.where(F.col("gone").isNull() | F.col("text").rlike("[0-9A-Za-z\\u0080-\\x{10FFFF}]"))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("gone").isNull(), F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
-    return cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
+    return whole.unionAll(cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns)))

@@ -182,8 +182,18 @@ def test_only_lines_that_share_word_runs_are_compared(spark):
         assert {r.key for r in line_dedup.comparable_lines(table, n_words).collect()} == {*range(10), *range(400, 410)}
 
 
+def test_exact_copies_alone_make_no_line_comparable(spark):
+    """60 made-up lines with words of their own, each of them three times, and a changed copy of the first."""
+    word = lambda: CHANCE.randrange(1 << 16)
+    lines = [[word() for _ in range(30)] for _ in range(60)]
+    rows = [(i, np.array(line, np.uint16).tobytes()) for i, line in enumerate(lines)] * 3 + [(60, np.array([*lines[0][:12], word(), *lines[0][13:]], np.uint16).tobytes())]
+    different = line_dedup.different_lines(spark.createDataFrame(rows, "key long, words binary").repartition(5))
+    assert sorted(r.key for r in different.collect()) == [*range(61)]
+    assert {r.key for r in line_dedup.comparable_lines(different, 5_500).collect()} == {0, 60}
+
+
 def test_pairs_of_lines_are_compared_as_one_by_one():
-    lines = [[], [1], list(range(600)), [7, *range(599)]]
+    lines = [[], [1], list(range(600)), [7, *range(599)], [*range(250)], [*range(120), *range(900, 920), *range(125, 250), *range(950, 960)]]
     for n in range(1, 90):
         line = CHANCE.choices(range(30), k=n)
         changed = [w for w in line if CHANCE.random() > 0.07] + CHANCE.choices(range(30), k=n // 12)
