@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 # A-Z to a-z, all other bytes to themselves.
 LOWER = np.arange(256, dtype=np.uint8)
