merge_crawl_into_warehouse: normalize and group each posting once

Symptom: The merge read and normalized the early postings again for each base table, and grouped the new jobs with their long texts several times to find the new salaries.
Evidence: On 100,000 postings it read 1,587,326 rows, shuffled 575 MB, took 56 CPU seconds and needed 0.50 GB of disk besides its output; the largest stages repeated the same scan.
Fix: Postings are kept while their tables are stored, salaries start from the stored jobs, and new jobs are kept until both they and their salaries are appended. Old job keys are shuffled once for both joins, and stored salaries meet only the look-alikes of new jobs.
Effect: at 1 GB of input CPU 872 -> 682 s, shuffle 5.62 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 21.53 -> 18.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 164 -> 107 MB; at 6 GB of input CPU 3058 -> 2332 s, shuffle 34.51 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 128.14 -> 111.32 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 818 -> 704 s, shuffle 5.67 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 21.11 -> 22.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 164 -> 113 MB.

@@ -27,16 +27,15 @@ def warehouse_additions(current: Warehouse, crawl: DataFrame, origin: str = DEFA
     crawl_jobs = build_jobs(crawl, origin)
     jobs = crawl_jobs.join(current.jobs.select("job_id"), "job_id", "left_anti")
 
-    old_keys = job_match_keys(current.jobs)
-    old_pay = current.salaries.select("job_id", "salary", "create_dt").join(old_keys, "job_id").select(
-        "match_key", "salary", "create_dt"
-    )
-    new_pay = posting_pay_rows(crawl)
+    # Every job has an id. Saying so lets the joins below share one shuffle of the old keys.
+    old_keys = job_match_keys(current.jobs).where("job_id IS NOT NULL")
     new_keys = job_match_keys(jobs)
-    touched = new_pay.select("match_key").union(new_keys.select("match_key")).distinct()
-    pairs = salaries_from_pay_rows(
-        new_pay, old_keys.join(touched, "match_key", "left_semi").unionByName(new_keys)
-    ).unionByName(salaries_from_pay_rows(old_pay.join(new_keys.select("match_key"), "match_key", "left_semi").distinct(), new_keys))
+    new_pay = posting_pay_rows(crawl)
+    # Only look-alikes of new jobs have old pay to give, so the stored salaries meet few keys.
+    lending = old_keys.join(new_keys.select("match_key"), "match_key", "left_semi")
+    old_pay = current.salaries.select("job_id", "salary", "create_dt").join(lending, "job_id").select(*new_pay.columns).distinct()
+    pairs = salaries_from_pay_rows(new_pay, old_keys).unionByName(salaries_from_pay_rows(new_pay, new_keys))
+    pairs = pairs.unionByName(salaries_from_pay_rows(old_pay, new_keys))
     salaries = pairs.dropDuplicates(["salary_id"]).join(
         current.salaries.select("salary_id"), "salary_id", "left_anti"
     )

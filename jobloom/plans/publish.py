@@ -13,7 +13,7 @@ from jobloom.operators.merge import warehouse_additions
 from jobloom.operators.normalize import normalize_postings
 from jobloom.operators.pages import extract_postings
 from jobloom.operators.titles import label_job_types
-from jobloom.operators.warehouse import Warehouse, build_base_tables
+from jobloom.operators.warehouse import Warehouse, build_base_tables, build_salaries
 from jobloom.plans import inputs
 from jobloom.session import job_dir, shared_dir
 from jobloom.sources.postings import load_raw_postings
@@ -166,10 +166,15 @@ def append_additions(added: Warehouse, prefix: str) -> Warehouse:
     """Append ``added`` to the stored tables, salaries first.
 
     New jobs tell which salaries are new, and new companies come from the crawl alone. So a merge that stops in
-    between can run again: what is still missing is found again, and nothing is added twice.
+    between can run again: what is still missing is found again, and nothing is added twice. The new jobs are kept until
+    both tables that come from them are stored.
     """
-    salaries = save_table(added.salaries, prefix + SALARY_TABLE, mode="append")
-    jobs = save_table(added.jobs, prefix + JOB_TABLE, mode="append")
+    new_jobs = added.jobs.persist()
+    try:
+        salaries = save_table(added.salaries, prefix + SALARY_TABLE, mode="append")
+        jobs = save_table(new_jobs, prefix + JOB_TABLE, mode="append")
+    finally:
+        new_jobs.unpersist()
     return Warehouse(save_table(added.companies, prefix + COMPANY_TABLE, mode="append"), jobs, salaries)
 
 
@@ -184,12 +189,14 @@ def merge_crawl_into_warehouse(spark: SparkSession, data_dir: str, cutoff: str =
     boundary = F.to_timestamp_ntz(F.lit(cutoff + " 00:00:00"))
     before = normalize_postings(raw.where(F.col("crawled_at") < boundary), cities)
     after = normalize_postings(raw.where(F.col("crawled_at") >= boundary), cities).persist()
+    before.persist()
     base = build_base_tables(before)
-    current = Warehouse(
-        save_table(base.companies, "merge_" + COMPANY_TABLE),
-        save_table(base.jobs, "merge_" + JOB_TABLE),
-        save_table(base.salaries, "merge_" + SALARY_TABLE),
-    )
+    companies = save_table(base.companies, "merge_" + COMPANY_TABLE)
+    jobs = save_table(base.jobs, "merge_" + JOB_TABLE)
+    # From the stored jobs, which aren't grouped a second time.
+    salaries = save_table(build_salaries(before, jobs), "merge_" + SALARY_TABLE)
+    before.unpersist()
+    current = Warehouse(companies, jobs, salaries)
     for _ in range(2):
         current = append_additions(warehouse_additions(current, after), "merge_")
     after.unpersist()

@@ -62,6 +62,21 @@ def test_interrupted_merge_can_be_repeated(spark, sf0001, written):
         assert rows(getattr(merged, k).select(key)) == rows(getattr(full, k).select(key))
 
 
+def test_merge_reads_postings_once(spark, sf0001, monkeypatch):
+    """What a merge stores comes from kept postings and stored tables; the posting files aren't read for each table."""
+    sources = []
+
+    def save(df, *args, **options):
+        leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+        sources.extend(leaves.apply(i).toString() for i in range(leaves.size()))
+        return save_table(df, *args, **options)
+
+    monkeypatch.setattr(publish, "save_table", save)
+    publish.merge_crawl_into_warehouse(spark, sf0001)
+    kept = [s for s in sources if s.startswith("InMemoryRelation")]
+    assert kept and not [s for s in sources if s not in kept and "job_money" in s]
+
+
 def test_late_crawl_appears_in_full(spark):
     def crawl(day, urls):
         made = spark.createDataFrame([(u, day) for u in urls], "details_url string, crawled_at timestamp_ntz")

@@ -23,13 +23,17 @@ def posting(**values):
     return row
 
 
-def tables(spark, rows):
+def normalized(spark, rows):
     import datetime as dt
 
     data = [tuple(r.get(c) for c in POSTING_FIELDS) + (dt.datetime(2020, 4, 1),) for r in rows]
     raw = load_raw_postings(spark.createDataFrame(data, RAW_POSTING_SCHEMA))
     cities = spark.createDataFrame(CITIES, "id string, name string, parentid string, parentname string")
-    return build_base_tables(normalize_postings(raw, city_lookup(cities)))
+    return normalize_postings(raw, city_lookup(cities))
+
+
+def tables(spark, rows):
+    return build_base_tables(normalized(spark, rows))
 
 
 def test_duplicate_posting_collapses(spark):
@@ -93,3 +97,13 @@ def test_merge_equals_full_build(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     again = warehouse_additions(once, after)
     assert again.companies.count() == 0 and again.jobs.count() == 0 and again.salaries.count() == 0
+
+
+def test_merge_of_repeated_and_empty_postings(spark):
+    old = [posting(), posting(job_date="soon"), posting(company_name=None)]
+    new = [posting(job_date=None, details_url="u2"), posting(job_money=None), posting(new_job_name=None, job_detail=None)]
+    for crawl in (new + new, old, []):
+        before, full = tables(spark, old), tables(spark, old + crawl)
+        once = merged(before, warehouse_additions(before, normalized(spark, crawl)))
+        for name in ("companies", "jobs", "salaries"):
+            assert sorted(map(str, getattr(once, name).collect())) == sorted(map(str, getattr(full, name).collect())), name
